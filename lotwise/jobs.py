@@ -366,18 +366,21 @@ def jdbc_load_roundtrip(
     name = f"lotwise_{new_version_id().replace('-', '_')}"
     url = url or f"jdbc:derby:memory:{name};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url.startswith("jdbc:derby") else {}
-    limits = {"zone_name": 100, "parking_area": 100, "vehicle_type": 50, "occupancy_status": 20, "traffic_level": 20}
-    nan_columns = ("payment_amount", "weather_temp") if url.startswith("jdbc:derby") else ()
-    jdbc_append(dim, url, "dim_zones", props, column_types_ddl=column_types(schemas.DIM_ZONES, limits))
+    derby = url.startswith("jdbc:derby")
+    # Derby binds NULL text as CLOB, which its VARCHAR columns refuse, and its DOUBLE cannot hold
+    # NaN; there, text keeps Derby's default type and floating-point columns travel as text.
+    limits = {} if derby else {"zone_name": 100, "parking_area": 100, "vehicle_type": 50, "occupancy_status": 20, "traffic_level": 20}
+    nan_columns = ("payment_amount", "weather_temp") if derby else ()
+    jdbc_append(dim, url, "dim_zones", props, column_types_ddl=column_types(schemas.DIM_ZONES, limits) or None)
     jdbc_append(
         facts,
         url,
         "fact_occupancy",
         props,
-        column_types_ddl=column_types(schemas.FACT_OCCUPANCY, limits, as_text=nan_columns),
+        column_types_ddl=column_types(schemas.FACT_OCCUPANCY, limits) or None,
         as_text=nan_columns,
     )
-    bounds = spark.read.format("jdbc").options(url=url, query="SELECT MIN(id) AS lo, MAX(id) AS hi FROM fact_occupancy", **props).load().first()
+    bounds = spark.read.format("jdbc").options(url=url, query='SELECT MIN("id") AS lo, MAX("id") AS hi FROM fact_occupancy', **props).load().first()
     lo, hi = int(bounds[0] or 0), int(bounds[1] or 0)
     return jdbc_read_ranges(
         spark, url, "fact_occupancy", schemas.FACT_OCCUPANCY, column="id", lower=lo, upper=hi + 1, partitions=partitions, properties=props

@@ -31,7 +31,7 @@ class BucketPlan:
 
     low: int
     width: int
-    splits: dict[int, int]  # crowded bucket -> width of its sub-buckets
+    splits: dict[int, tuple[int, int]]  # crowded bucket -> (its smallest key, width of its sub-buckets)
     stats: list[tuple[int, int, int, object]]  # (bucket, sub_bucket, rows, max value), in key order
     rows: int
 
@@ -42,11 +42,10 @@ class BucketPlan:
         if not self.splits:
             return F.lit(0).cast("long")
         pairs = []
-        for b, w in sorted(self.splits.items()):
-            pairs += [F.lit(b), F.lit(w)]
-        sub_width = F.element_at(F.create_map(*pairs), bucket)
-        inner = key - F.lit(self.low) - bucket * F.lit(self.width)
-        return F.coalesce(F.call_function("div", inner, sub_width), F.lit(0).cast("long"))
+        for b, (start, w) in sorted(self.splits.items()):
+            pairs += [F.lit(b), F.array(F.lit(start), F.lit(w))]
+        split = F.element_at(F.create_map(*pairs), bucket)
+        return F.coalesce(F.call_function("div", key - split[0], split[1]), F.lit(0).cast("long"))
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -89,15 +88,18 @@ def plan_buckets(
     value_aggs = [F.max(value_col).alias("mx")] if value_col else [F.lit(None).alias("mx")]
     keyed = df.select(key.alias("__k"), *( [F.col(value_col)] if value_col else []))
     keyed = keyed.withColumn(_B, plan.bucket(F.col("__k")))
-    first_pass = keyed.groupBy(_B).agg(F.count(F.lit(1)).alias("c"), *value_aggs).collect()
+    first_pass = keyed.groupBy(_B).agg(
+        F.count(F.lit(1)).alias("c"), F.min("__k").alias("k0"), F.max("__k").alias("k1"), *value_aggs
+    ).collect()
 
+    # A crowded bucket is cut again into equal ranges of the keys it actually holds.
     share = n / buckets
     splits = {}
     for r in first_pass:
-        c = int(r["c"])
-        if c > split_factor * share and c > min_rows_per_bucket and width > 1:
+        c, k0, k1 = int(r["c"]), int(r["k0"]), int(r["k1"])
+        if c > split_factor * share and c > min_rows_per_bucket and k1 > k0:
             parts = math.ceil(c / share)
-            splits[int(r[_B])] = max(1, math.ceil(width / parts))
+            splits[int(r[_B])] = (k0, max(1, math.ceil((k1 - k0 + 1) / parts)))
     plan = BucketPlan(lo, width, splits, [], n)
 
     stats = [(int(r[_B]), 0, int(r["c"]), r["mx"]) for r in first_pass if int(r[_B]) not in splits]

@@ -25,10 +25,15 @@ def available() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != _SHARED)
 
 
-def reference_sql(name: str) -> str:
-    """The complete reference statement of job ``name``."""
+def with_warehouse_tables(body: str) -> str:
+    """``body`` preceded by the shared definitions of dim_zones, fact_occupancy and joined_facts."""
     shared = "\n".join(line for line in _text(_SHARED).splitlines() if not line.startswith("--"))
-    body = _text(name)
+    body = body.strip()
     if body.upper().startswith("WITH "):
         return f"WITH {shared},\n{body[5:]}"
     return f"WITH {shared}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """The complete reference statement of job ``name``."""
+    return with_warehouse_tables(_text(name))
