@@ -29,6 +29,11 @@ def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, rows
 
 
+def norm(v):
+    """A value made comparable: decimals as floats, NaN as a marker, datetimes without zone."""
+    return _norm(v)
+
+
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)

@@ -4,6 +4,7 @@ import pytest
 
 from compare import assert_same, data_dir
 from lotwise import jobs
+from lotwise.plans.quality import QualityError
 from lotwise.plans.reference_sql import available, reference_sql
 
 ORDERED = {
@@ -18,6 +19,11 @@ WRITES = {"run_etl", "etl_restart", "register_report_views", "export_processed",
 def test_job_matches_reference(spark, scratch, scale, name):
     source = data_dir(scale)
     job = getattr(jobs, name)
+    if name in WRITES and scale == "odd":
+        # The dirty tables hold a zone without a name, which the load must refuse.
+        with pytest.raises(QualityError, match="not null dim_zones.zone_name"):
+            job(spark, source, root=f"{scratch}/warehouse")
+        return
     if name in WRITES:
         df = job(spark, source, root=f"{scratch}/warehouse")
     else:
