@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import OrderedDict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,30 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 # Copies of the lookup when it is too large to broadcast; spreads a hot key over this many tasks.
 DEFAULT_SALT_BUCKETS = 32
 
+_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
+
+# Row counts of lookups already checked, by logical plan. A plan that reads
+# generated offsets (as the dimension does) is unique to the DataFrame that
+# built it, so the same lookup used by several joins of one job is counted once.
+_COUNTS: OrderedDict[tuple[int, int], int] = OrderedDict()
+_COUNTS_LOCK = threading.Lock()
+_COUNTS_KEPT = 512
+
+
+def row_count(df: DataFrame) -> int:
+    """``df.count()``, remembered for the DataFrame's logical plan."""
+    key = (id(df.sparkSession), df.semanticHash())
+    with _COUNTS_LOCK:
+        if key in _COUNTS:
+            _COUNTS.move_to_end(key)
+            return _COUNTS[key]
+    n = df.count()
+    with _COUNTS_LOCK:
+        _COUNTS[key] = n
+        while len(_COUNTS) > _COUNTS_KEPT:
+            _COUNTS.popitem(last=False)
+    return n
+
 
 def lookup_join(
     big: DataFrame,
@@ -34,13 +60,15 @@ def lookup_join(
     salt) and the lookup is repeated once per salt, which splits any hot key
     over ``salt_buckets`` tasks.
 
-    With ``null_safe`` a NULL key matches a NULL lookup key.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. With
+    ``null_safe`` a NULL key matches a NULL lookup key. Pass the whole
+    lookup rather than a projection of it: Spark prunes the unused columns,
+    and the size check is then shared by every join with that lookup.
     """
     on = list(on)
-    if how not in ("left", "inner"):
-        raise ValueError("lookup_join supports 'left' and 'inner' joins")
-    rows = small.count()
-    salted = rows > max_broadcast_rows
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"lookup_join supports {_JOIN_TYPES}")
+    salted = row_count(small) > max_broadcast_rows
     if salted:
         source = list(salt_source) if salt_source else list(big.columns)
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in source]), F.lit(salt_buckets))
@@ -59,4 +87,6 @@ def lookup_join(
         term = big[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = term if cond is None else cond & term
     joined = big.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.drop("__salt")
     return joined.drop(*[f"__r_{k}" for k in keys], "__salt")

@@ -23,10 +23,10 @@ def section_targets(sections: DataFrame) -> DataFrame:
 
 def lookup_status(sections: DataFrame, dim: DataFrame) -> DataFrame:
     """Every section map entry with the zone key it resolves to and 'OK' or 'NOT FOUND'."""
-    names = dim.select(F.col("zone_name").alias("target"), "zone_id")
-    resolved = lookup_join(section_targets(sections), names, ["target"], "left")
+    targets = sections.select("section", F.upper("zone_name").alias("zone_name"))
+    resolved = lookup_join(targets, dim, ["zone_name"], "left")
     status = F.when(F.col("zone_id").isNotNull(), "OK").otherwise("NOT FOUND")
-    return resolved.select("section", "target", F.col("zone_id").cast("int"), status.alias("status"))
+    return resolved.select("section", F.col("zone_name").alias("target"), F.col("zone_id").cast("int"), status.alias("status"))
 
 
 def lookup_missing(sections: DataFrame, dim: DataFrame) -> DataFrame:
@@ -80,8 +80,7 @@ def build_fact_occupancy(readings: DataFrame, sections: DataFrame, dim: DataFram
 
 def star_join(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Facts with their zone's name and capacity; facts without a matching zone drop out."""
-    zones = dim.select("zone_id", "zone_name", "total_capacity")
-    joined = lookup_join(facts, zones, ["zone_id"], "inner", salt_source=["id"])
+    joined = lookup_join(facts, dim, ["zone_id"], "inner", salt_source=["id"])
     return joined.select(
         "id",
         "event_timestamp",

@@ -203,11 +203,12 @@ def unmapped_sections(readings: DataFrame, sections: DataFrame, dim: DataFrame)
     Readings are counted per label first, so only one row per label meets
     the lookup.
     """
+    from lotwise.operators import lookup_join
     from lotwise.plans.facts import lookup_status
 
     per_label = readings.groupBy(F.col("Parking_Lot_Section").alias("section")).agg(F.count(F.lit(1)).alias("readings"))
     status = lookup_status(sections, dim).select("section", "zone_id", F.lit(True).alias("in_map"))
-    joined = per_label.join(F.broadcast(status), "section", "left")
+    joined = lookup_join(per_label, status, ["section"], "left")
     unresolved = joined.where(F.col("zone_id").isNull())
     reason = (
         F.when(F.col("section").isNull(), "no section")

@@ -4,8 +4,8 @@ Per-zone reports aggregate the facts by ``zone_id`` first and only then join
 the small dimension for names and capacities: the large table is reduced by
 map-side partial aggregation (which also absorbs hot zones) and is never
 joined row by row. Reports that count only facts with a matching zone but
-are not keyed by zone use a broadcast semi join, which filters the facts
-without shuffling them.
+are not keyed by zone use a size-checked semi join, broadcast while the
+dimension is small, which filters the facts without shuffling them.
 
 Rates here are exact percentages rounded half up to one decimal, as the
 warehouse views compute them.
@@ -33,28 +33,23 @@ def _with_rate(df: DataFrame) -> DataFrame:
     return df.withColumn("avg_occupancy_pct", pct_half_up("occupied_events", "total_events"))
 
 
-def zone_names(dim: DataFrame, with_capacity: bool = False) -> DataFrame:
-    cols = ["zone_id", "zone_name"] + (["total_capacity"] if with_capacity else [])
-    return dim.select(*cols)
-
-
 def with_matching_zone(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """Facts whose zone_id names a zone of the dimension (broadcast semi join)."""
-    return facts.join(F.broadcast(dim.select("zone_id")), "zone_id", "left_semi")
+    """Facts whose zone_id names a zone of the dimension (size-checked semi join)."""
+    return lookup_join(facts, dim, ["zone_id"], "left_semi")
 
 
-def by_zone(facts: DataFrame, dim: DataFrame, keys: Sequence[Column], aggs: Sequence[Column], with_capacity: bool = False) -> DataFrame:
-    """Aggregate facts with a zone per (zone_id, keys), then attach the zone's name.
+def by_zone(facts: DataFrame, dim: DataFrame, keys: Sequence[Column], aggs: Sequence[Column]) -> DataFrame:
+    """Aggregate facts with a zone per (zone_id, keys), then attach the zone's columns.
 
     Facts whose zone_id is NULL or names no zone drop out, as in an inner join.
     """
     grouped = facts.where(F.col("zone_id").isNotNull()).groupBy("zone_id", *keys).agg(*aggs)
-    return lookup_join(grouped, zone_names(dim, with_capacity), ["zone_id"], "inner")
+    return lookup_join(grouped, dim, ["zone_id"], "inner")
 
 
 def zone_occupancy(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Readings, occupied readings and rate per zone, highest rate first."""
-    out = _with_rate(by_zone(facts, dim, [], _occupancy_aggs(), with_capacity=True))
+    out = _with_rate(by_zone(facts, dim, [], _occupancy_aggs()))
     out = out.select("zone_name", "total_capacity", "total_events", "occupied_events", "avg_occupancy_pct")
     return out.orderBy(F.desc("avg_occupancy_pct"), F.asc("zone_name"))
 
@@ -163,7 +158,7 @@ def busiest_spots(facts: DataFrame, dim: DataFrame, k: int = 10) -> DataFrame:
     )
     w = Window.partitionBy("zone_id").orderBy(F.desc("occupied_events"), F.asc_nulls_last("spot_id"))
     ranked = per_spot.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    out = lookup_join(ranked, zone_names(dim), ["zone_id"], "inner")
+    out = lookup_join(ranked, dim, ["zone_id"], "inner")
     return out.select("zone_name", F.col("rank").cast("int"), "spot_id", "occupied_events", F.col("readings").cast("long"))
 
 
@@ -192,7 +187,7 @@ def current_zone_occupancy(facts: DataFrame, dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("spots_reporting"),
         F.count_if(F.col("is_occupied") == 1).alias("occupied_spots"),
     )
-    out = lookup_join(per_zone, zone_names(dim, with_capacity=True), ["zone_id"], "inner")
+    out = lookup_join(per_zone, dim, ["zone_id"], "inner")
     return out.select("zone_name", "total_capacity", F.col("spots_reporting").cast("long"), F.col("occupied_spots").cast("long"))
 
 
@@ -228,3 +223,39 @@ def approx_duration_quantiles(facts: DataFrame, dim: DataFrame, accuracy: int =
         F.col("__q")[0].cast("int").alias("median_duration"),
         F.col("__q")[1].cast("int").alias("p90_duration"),
     )
+
+
+def spot_turnover(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """How often spots switch between occupied and vacant, per zone and calendar day.
+
+    The readings of each spot are taken in (event_timestamp, id) order. A
+    turnover is a reading whose occupied flag differs from the spot's previous
+    reading; it counts for that reading's zone and day. ``readings`` is the
+    zone's readings that day, so turnovers / readings is a churn rate.
+
+    A spot's sequence is cut into clock-hour chunks: changes inside a chunk
+    come from a window over that chunk alone, and the change at each chunk
+    boundary from a second, small window over the chunks' first and last
+    flags. A spot with a third of all readings is thus spread over as many
+    tasks as it has hours, and no task holds more than one spot-hour.
+    """
+    f = facts.select("id", "spot_id", "event_timestamp", "zone_id", "is_occupied").withColumn(
+        "chunk", hour_start("event_timestamp")
+    )
+    in_chunk = Window.partitionBy("spot_id", "chunk").orderBy("event_timestamp", "id")
+    f = f.withColumn("prev", F.lag("is_occupied").over(in_chunk)).withColumn("pos", F.row_number().over(in_chunk))
+    last = f.groupBy("spot_id", "chunk").agg(F.max(F.struct("event_timestamp", "id", "is_occupied")).alias("__last"))
+    across = Window.partitionBy("spot_id").orderBy("chunk")
+    boundary = last.select(
+        "spot_id", "chunk", F.lag(F.col("__last.is_occupied")).over(across).alias("prev_chunk_flag")
+    )
+    firsts = f.where(F.col("pos") == 1).join(boundary, ["spot_id", "chunk"], "inner")
+    changed_first = F.coalesce(F.col("prev_chunk_flag") != F.col("is_occupied"), F.lit(False))
+    changed_inside = F.coalesce(F.col("prev") != F.col("is_occupied"), F.lit(False))
+    flagged = f.where(F.col("pos") > 1).select("zone_id", "event_timestamp", changed_inside.alias("changed")).unionByName(
+        firsts.select("zone_id", "event_timestamp", changed_first.alias("changed"))
+    )
+    per_day = [F.to_date("event_timestamp").alias("event_date")]
+    aggs = [F.count(F.lit(1)).alias("readings"), F.count_if("changed").alias("turnovers")]
+    out = by_zone(flagged, dim, per_day, aggs)
+    return out.select("zone_name", "event_date", F.col("readings").cast("long"), F.col("turnovers").cast("long"))

@@ -79,9 +79,9 @@ def start_fact_ingest(
     log = BatchLog(spark, f"{table_dir}/_log")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        if log.entry(batch_id) is not None:
+        done, previous = log.around(batch_id)
+        if done is not None:
             return
-        previous = log.last_before(batch_id)
         offset = previous["first_id"] + previous["rows"] - 1 if previous is not None else 0
         batch = batch.persist()
         facts = build_fact_occupancy(batch, sections, dim).withColumn("id", F.col("id") + F.lit(offset))
@@ -150,7 +150,7 @@ def start_zone_occupancy(
 def zone_occupancy_now(spark: SparkSession, out_dir: str, dim: DataFrame) -> DataFrame:
     """Current per-zone totals of ``start_zone_occupancy`` with names, capacity and rate."""
     snap = _latest_snapshot(spark, out_dir, "zone_id int, total_events long, occupied_events long")
-    joined = snap.join(F.broadcast(dim.select("zone_id", "zone_name", "total_capacity")), "zone_id", "inner")
+    joined = lookup_join(snap, dim, ["zone_id"], "inner")
     out = joined.select(
         "zone_name",
         "total_capacity",
@@ -232,9 +232,9 @@ def _front_sink(spark: SparkSession, out_dir: str, transform):
     log = BatchLog(spark, f"{out_dir}/_log")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if log.entry(batch_id) is not None:
+        done, previous = log.around(batch_id)
+        if done is not None:
             return
-        previous = log.last_before(batch_id)
         front = previous["front"] if previous is not None else None
         batch = batch.persist()
         batch_max = batch.agg(F.max("event_timestamp")).first()[0]
@@ -312,7 +312,7 @@ def hourly_windows_so_far(spark: SparkSession, out_dir: str, dim: DataFrame) ->
     totals = parts.groupBy("zone_id", "window_start").agg(
         F.sum("total_events").cast("long").alias("total_events"), F.sum("occupied_events").cast("long").alias("occupied_events")
     )
-    joined = totals.join(F.broadcast(dim.select("zone_id", "zone_name")), "zone_id", "inner")
+    joined = lookup_join(totals, dim, ["zone_id"], "inner")
     return joined.select(
         "zone_name",
         "window_start",
@@ -344,9 +344,9 @@ def start_dedup(
     grouped = readings.groupBy(*[F.col(c).alias(f"__k_{c}") for c in value_cols]).agg(first, F.max("src_row").alias("last"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if log.entry(batch_id) is not None:
+        done, previous = log.around(batch_id)
+        if done is not None:
             return
-        previous = log.last_before(batch_id)
         high = previous["high_src_row"] if previous is not None else None
         batch = batch.persist()
         fresh = batch if high is None else batch.where(F.col("first.src_row") > F.lit(high))

@@ -44,6 +44,13 @@ class BatchLog:
     def last_before(self, batch_id: int) -> Row | None:
         return self.entries().where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
 
+    def around(self, batch_id: int) -> tuple[Row | None, Row | None]:
+        """This batch's entry (if it was committed) and the latest entry before it, in one read."""
+        rows = self.entries().where(F.col("batch_id") <= batch_id).orderBy(F.desc("batch_id")).limit(2).collect()
+        this = next((r for r in rows if r["batch_id"] == batch_id), None)
+        before = next((r for r in rows if r["batch_id"] < batch_id), None)
+        return this, before
+
     def latest(self) -> Row | None:
         return self.entries().orderBy(F.desc("batch_id")).first()
 
