@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import schemas
@@ -40,9 +41,13 @@ def default_warehouse(spark: SparkSession, root: str | None = None, database: st
 
 
 def built(spark: SparkSession, source_dir: str) -> tuple[RawInputs, DataFrame, DataFrame]:
-    """Raw inputs, the zone dimension and the facts built from them."""
+    """Raw inputs, the zone dimension and the facts built from them.
+
+    The dimension is small and read by several joins of one job, so it is
+    persisted once (recomputed from its lineage if an executor is lost).
+    """
     inputs = read_inputs(spark, source_dir)
-    dim = _build_dim(inputs.zones)
+    dim = _build_dim(inputs.zones).persist(StorageLevel.MEMORY_AND_DISK)
     facts = _build_facts(inputs.readings, inputs.sections, dim)
     return inputs, dim, facts
 

@@ -39,8 +39,13 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet`` bound to ``schema`` by column name."""
-    return bind_by_name(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), schema)
+    """Read ``<source_dir>/<name>.parquet`` bound to ``schema`` by column name.
+
+    The schema is given to the reader, so nothing is inferred from file
+    footers at planning time; Parquet resolves columns by name, ignores the
+    file's other columns and reads a missing column as NULL.
+    """
+    return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
