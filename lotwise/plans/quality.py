@@ -176,23 +176,32 @@ def quality_report(dim: DataFrame, facts: DataFrame, dim_source: DataFrame) -> D
     )
 
 
+def constraint_table(dim: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every load-blocking constraint with its violation count, as one DataFrame (one row each)."""
+    unique = check_unique(dim, facts).select(
+        F.concat(F.lit("unique "), "constraint_name").alias("constraint"), F.col("surplus_rows").alias("violations")
+    )
+    nulls = check_not_null(dim, facts).select(F.concat(F.lit("not null "), "column_name").alias("constraint"), F.col("nulls").alias("violations"))
+    orphans = check_foreign_key(dim, facts).agg(
+        F.lit("foreign key fact_occupancy.zone_id").alias("constraint"),
+        F.coalesce(F.sum("facts"), F.lit(0)).cast("long").alias("violations"),
+    )
+    dim_specs = [s for s in rules.TEXT_LIMITS if s[0].startswith("dim_zones.")]
+    fact_specs = [s for s in rules.TEXT_LIMITS if s[0].startswith("fact_occupancy.")]
+    parts = [unique, nulls, orphans]
+    for df, specs in ((dim, dim_specs), (facts, fact_specs)):
+        counts = df.agg(*[F.count_if(text_too_long(c, lim)).cast("long").alias(c) for _, c, lim in specs])
+        pairs = ", ".join(f"'length {n} <= {lim}', `{c}`" for n, c, lim in specs)
+        parts.append(counts.selectExpr(f"stack({len(specs)}, {pairs}) as (constraint, violations)"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def constraint_violations(dim: DataFrame, facts: DataFrame) -> dict[str, int]:
-    """Counts of every load-blocking constraint violation, computed on the driver as a small dict."""
-    report = {}
-    for r in check_unique(dim, facts).collect():
-        report[f"unique {r['constraint_name']}"] = int(r["surplus_rows"])
-    for r in check_not_null(dim, facts).collect():
-        report[f"not null {r['column_name']}"] = int(r["nulls"])
-    orphans = check_foreign_key(dim, facts).agg(F.coalesce(F.sum("facts"), F.lit(0)).alias("n")).first()["n"]
-    report["foreign key fact_occupancy.zone_id"] = int(orphans)
-    specs = rules.TEXT_LIMITS
-    dim_specs = [s for s in specs if s[0].startswith("dim_zones.")]
-    fact_specs = [s for s in specs if s[0].startswith("fact_occupancy.")]
-    for df, group in ((dim, dim_specs), (facts, fact_specs)):
-        row = df.agg(*[F.count_if(text_too_long(c, lim)).alias(c) for _, c, lim in group]).first()
-        for n, c, lim in group:
-            report[f"length {n} <= {lim}"] = int(row[c])
-    return report
+    """Counts of every load-blocking constraint violation, computed in one Spark action."""
+    return {r["constraint"]: int(r["violations"]) for r in constraint_table(dim, facts).collect()}
 
 
 def unmapped_sections(readings: DataFrame, sections: DataFrame, dim: DataFrame) -> DataFrame:
