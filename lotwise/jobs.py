@@ -26,6 +26,7 @@ from lotwise.plans.facts import lookup_status as _lookup_status
 from lotwise.plans.facts import star_join as _star_join
 from lotwise.plans.warehouse import (
     Warehouse,
+    partitions_for,
     restart_load,
     shared_root,
     view_row_counts,
@@ -337,9 +338,10 @@ def export_processed(spark: SparkSession, source_dir: str, out_dir: str | None =
 def export_warehouse(warehouse: Warehouse, out_dir: str) -> dict[str, int]:
     """Write the four CSV exports of a loaded warehouse; returns data lines per export."""
     facts, dim = warehouse.facts(), warehouse.dim()
+    ranges = partitions_for(warehouse.spark, facts.count(), 5_000_000)
     outputs = {
         "dim_zones_processed": (dim.orderBy("zone_id"), False),
-        "fact_occupancy_processed": (facts.orderBy("id"), False),
+        "fact_occupancy_processed": (facts.repartitionByRange(ranges, "id").sortWithinPartitions("id"), False),
         "zone_occupancy_summary": (reports.zone_occupancy(facts, dim), True),
         "hourly_occupancy_trend": (reports.hourly_occupancy(facts), True),
     }

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
+# Largest lookup, in rows, that is shipped whole to every task; the session
+# setting BROADCAST_ROWS_CONF overrides it.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_CONF = "spark.lotwise.lookup.broadcastRows"
 # Copies of the lookup when it is too large to broadcast; spreads a hot key over this many tasks.
 DEFAULT_SALT_BUCKETS = 32
 
@@ -46,14 +48,15 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     salt_source: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup whose keys are unique.
 
-    The lookup is counted first. Up to ``max_broadcast_rows`` rows it is
-    broadcast, so the large side is never shuffled and a hot key costs
+    The lookup is counted first. Up to ``max_broadcast_rows`` rows (default:
+    the session setting ``spark.lotwise.lookup.broadcastRows``, else two
+    million) it is broadcast, so the large side is never shuffled and a hot key costs
     nothing extra. Beyond that both sides are shuffled, but on a salted key:
     each large row draws one of ``salt_buckets`` salts from a hash of
     ``salt_source`` columns (deterministic, so a retried task sees the same
@@ -68,6 +71,9 @@ def lookup_join(
     on = list(on)
     if how not in _JOIN_TYPES:
         raise ValueError(f"lookup_join supports {_JOIN_TYPES}")
+    if max_broadcast_rows is None:
+        setting = big.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+        max_broadcast_rows = int(setting) if setting else DEFAULT_BROADCAST_ROWS
     salted = row_count(small) > max_broadcast_rows
     if salted:
         source = list(salt_source) if salt_source else list(big.columns)

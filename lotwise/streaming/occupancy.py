@@ -172,8 +172,11 @@ def start_quality_monitor(
 ) -> list[StreamingQuery]:
     """Running advisory counts: totals in one query, distinct (time, spot) pairs in another.
 
-    Duplicates are judged against every earlier reading: the second query's
-    de-duplication state holds each (event time, spot) pair once.
+    Duplicates are judged against every earlier reading. The pair query keeps
+    one state row per (event time, spot) with its first and last file
+    position; Spark combines each pair map-side before the shuffle, so a pair
+    repeated very often costs one row per task. A pair is new in a batch when
+    its first position lies beyond every position of the earlier batches.
     """
     spark = readings.sparkSession
     facts = unnumbered_facts(readings, sections, dim)
@@ -182,29 +185,49 @@ def start_quality_monitor(
         F.count_if(F.col("zone_id").isNull()).alias("null_zones"),
         F.count_if(~is_valid_status("occupancy_status")).alias("invalid"),
     )
-    pairs = facts.select("event_timestamp", "spot_id").dropDuplicates(["event_timestamp", "spot_id"])
-    distinct = pairs.agg(F.count(F.lit(1)).alias("distinct_pairs"))
-    queries = []
-    for name, df in (("totals", totals), ("pairs", distinct)):
-        writer = (
-            df.writeStream.outputMode("complete")
-            .foreachBatch(_snapshot_sink(spark, f"{out_dir}/{name}"))
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-        )
-        queries.append(_trigger(writer, available_now, interval).start())
-    return queries
+    pairs = facts.groupBy("event_timestamp", "spot_id").agg(
+        F.min("src_row").alias("first_src_row"), F.max("src_row").alias("last_src_row")
+    )
+    totals_writer = (
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(_snapshot_sink(spark, f"{out_dir}/totals"))
+        .option("checkpointLocation", f"{checkpoint_dir}/totals")
+    )
+    pairs_writer = (
+        pairs.writeStream.outputMode("update")
+        .foreachBatch(_new_key_counter(spark, f"{out_dir}/pairs"))
+        .option("checkpointLocation", f"{checkpoint_dir}/pairs")
+    )
+    return [_trigger(w, available_now, interval).start() for w in (totals_writer, pairs_writer)]
+
+
+def _new_key_counter(spark: SparkSession, out_dir: str):
+    """foreachBatch sink over updated keys: logs how many keys were seen for the first time."""
+    log = BatchLog(spark, f"{out_dir}/_log")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done, previous = log.around(batch_id)
+        if done is not None:
+            return
+        high = previous["high_src_row"] if previous is not None else None
+        seen = previous["rows"] if previous is not None else 0
+        fresh = F.col("first_src_row") > F.lit(high) if high is not None else F.lit(True)
+        row = batch.agg(F.count_if(fresh).alias("fresh"), F.max("last_src_row").alias("high")).first()
+        new_high = max((v for v in (high, row["high"]) if v is not None), default=None)
+        log.record(batch_id, rows=seen + int(row["fresh"]), high_src_row=new_high)
+
+    return write
 
 
 def quality_now(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current advisory verdict of ``start_quality_monitor``."""
     totals = _latest_snapshot(spark, f"{out_dir}/totals", "readings long, null_zones long, invalid long")
-    pairs = _latest_snapshot(spark, f"{out_dir}/pairs", "distinct_pairs long")
     t = totals.first()
-    p = pairs.first()
+    pairs = BatchLog(spark, f"{out_dir}/pairs/_log").latest()
     readings = t["readings"] if t else 0
     row = (
         int(t["null_zones"]) if t else 0,
-        int(readings - (p["distinct_pairs"] if p else 0)),
+        int(readings - (pairs["rows"] if pairs is not None else 0)),
         int(t["invalid"]) if t else 0,
     )
     out = spark.createDataFrame([row], "null_zones long, dupes long, invalid long")

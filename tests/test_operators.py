@@ -83,3 +83,22 @@ def test_lookup_join_broadcasts_small_side(spark):
     small = spark.range(5).withColumnRenamed("id", "k").withColumn("z", F.col("k") * 2)
     plan = lookup_join(big, small, ["k"], "left")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_reports_are_unchanged_when_lookups_are_too_large_to_broadcast(spark):
+    from compare import assert_same, data_dir
+    from lotwise import jobs
+    from lotwise.plans.reference_sql import reference_sql
+
+    source = data_dir("odd")
+    spark.conf.set("spark.lotwise.lookup.broadcastRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("build_fact_occupancy", "zone_occupancy", "weekday_occupancy", "unmapped_sections", "zone_rejects"):
+            df = getattr(jobs, name)(spark, source)
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "__salt" in plan, name
+            assert_same(df, reference_sql(name), source)
+    finally:
+        spark.conf.unset("spark.lotwise.lookup.broadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
