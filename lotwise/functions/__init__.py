@@ -15,6 +15,7 @@ from lotwise.functions.columns import (
     round_half_even,
     text_too_long,
     try_parse_timestamp,
+    with_parsed_timestamp,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "round_half_even",
     "text_too_long",
     "try_parse_timestamp",
+    "with_parsed_timestamp",
 ]

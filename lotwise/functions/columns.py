@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import rules
@@ -39,8 +39,9 @@ def try_parse_timestamp(c: ColumnOrName) -> Column:
     """Text to TIMESTAMP_NTZ, or NULL when the text is no valid date and time.
 
     The cast keeps the wall clock as written (no session time zone is
-    applied) and accepts one-digit hours; the shape test rejects bare times
-    such as ``46:40.0`` that a cast would otherwise read as today's date.
+    applied) and accepts one-digit hours; the shape test rejects text the
+    cast would still accept without a full date and time, such as a bare
+    date or year, and broken text such as ``46:40.0`` stays NULL.
     """
     c = _col(c)
     return F.when(c.rlike(_DATE_TIME_SHAPE), c.try_cast("timestamp_ntz"))
@@ -56,6 +57,20 @@ def parse_timestamp(c: ColumnOrName, what: str = "timestamp") -> Column:
     ).otherwise(parsed).cast("timestamp_ntz")
 
 
+def with_parsed_timestamp(df: DataFrame, source: str, out: str, what: str = "timestamp") -> DataFrame:
+    """Add ``out`` = ``source`` parsed as TIMESTAMP_NTZ; a present but unreadable value fails the job.
+
+    The text is parsed once, in a projection of its own, and the check and
+    every later use read the parsed column; written inline, the parse would
+    run once per use.
+    """
+    parsed = f"__parsed_{out}"
+    df = df.withColumn(parsed, try_parse_timestamp(source))
+    bad = F.col(source).isNotNull() & F.col(parsed).isNull()
+    checked = F.when(bad, F.raise_error(F.concat(F.lit(f"unreadable {what}: "), F.col(source)))).otherwise(F.col(parsed))
+    return df.withColumn(out, checked.cast("timestamp_ntz")).drop(parsed)
+
+
 def hour_of_day(ts: ColumnOrName) -> Column:
     """Wall-clock hour 0-23 of a zone-less timestamp."""
     return F.hour(_col(ts)).cast("int")

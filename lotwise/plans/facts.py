@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions import occupied_flag, parse_timestamp, peak_flag
+from lotwise.functions import occupied_flag, peak_flag, with_parsed_timestamp
 from lotwise.operators import lookup_join, number_rows
 
 
@@ -61,10 +61,11 @@ def build_fact_occupancy(readings: DataFrame, sections: DataFrame, dim: DataFram
     )
     numbered = number_rows(needed, "src_row", "id")
     keyed = lookup_join(numbered, section_zone_keys(sections, dim), ["Parking_Lot_Section"], "left", salt_source=["src_row"])
-    ts = parse_timestamp("Timestamp", "event timestamp")
+    keyed = with_parsed_timestamp(keyed, "Timestamp", "event_timestamp", "event timestamp")
+    ts = F.col("event_timestamp")
     return keyed.select(
         F.col("id").cast("long"),
-        ts.alias("event_timestamp"),
+        ts,
         F.col("zone_id").cast("int"),
         F.col("Parking_Spot_ID").cast("int").alias("spot_id"),
         F.col("Occupancy_Status").alias("occupancy_status"),

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise import schemas
-from lotwise.functions import hour_start, is_valid_status, occupied_flag, parse_timestamp, pct_half_up, peak_flag
+from lotwise.functions import hour_start, is_valid_status, occupied_flag, pct_half_up, peak_flag, with_parsed_timestamp
 from lotwise.operators import lookup_join, running_max_before
 from lotwise.plans.facts import build_fact_occupancy, section_zone_keys
 from lotwise.streaming.progress import BatchLog
@@ -52,10 +52,11 @@ def _trigger(writer, available_now: bool, interval: str):
 def unnumbered_facts(readings: DataFrame, sections: DataFrame, dim: DataFrame) -> DataFrame:
     """Readings as facts without ids (a stream cannot number rows); keeps ``src_row``."""
     keyed = lookup_join(readings, section_zone_keys(sections, dim), ["Parking_Lot_Section"], "left", salt_source=["src_row"])
-    ts = parse_timestamp("Timestamp", "event timestamp")
+    keyed = with_parsed_timestamp(keyed, "Timestamp", "event_timestamp", "event timestamp")
+    ts = F.col("event_timestamp")
     return keyed.select(
         "src_row",
-        ts.alias("event_timestamp"),
+        ts,
         F.col("zone_id").cast("int"),
         F.col("Parking_Spot_ID").cast("int").alias("spot_id"),
         F.col("Occupancy_Status").alias("occupancy_status"),
@@ -247,7 +248,7 @@ def with_front(batch: DataFrame, previous_front: dt.datetime | None) -> DataFram
 
 
 def _event_times(readings: DataFrame) -> DataFrame:
-    return readings.select("src_row", parse_timestamp("Timestamp", "event timestamp").alias("event_timestamp"))
+    return with_parsed_timestamp(readings, "Timestamp", "event_timestamp", "event timestamp").select("src_row", "event_timestamp")
 
 
 def _front_sink(spark: SparkSession, out_dir: str, transform):
