@@ -243,7 +243,9 @@ def with_front(batch: DataFrame, previous_front: dt.datetime | None) -> DataFram
     ``previous_front`` carries the front of all earlier batches.
     """
     inside = running_max_before(batch, "src_row", "event_timestamp", "__front_in_batch")
-    before = F.lit(previous_front).cast("timestamp_ntz")
+    # Passed as text: a Python datetime literal would be read in the local time zone.
+    text = previous_front.isoformat(sep=" ") if previous_front is not None else None
+    before = F.lit(text).cast("timestamp_ntz")
     return inside.withColumn("front", F.greatest(before, F.col("__front_in_batch"))).drop("__front_in_batch")
 
 

@@ -77,3 +77,17 @@ def test_event_front_jobs_and_dedup_match_batch(spark, scratch, world):
     first = inputs.readings.groupBy(*value_cols).agg(F.min("src_row").alias("src_row"))
     assert kept.count() == first.count()
     assert kept.select("src_row").exceptAll(first.select("src_row")).count() == 0
+
+
+def test_front_is_independent_of_the_session_time_zone(spark):
+    import datetime as dt
+
+    rows = [(1, dt.datetime(2026, 3, 8, 2, 30)), (2, dt.datetime(2026, 3, 8, 1, 0))]
+    batch = spark.createDataFrame(rows, "src_row long, event_timestamp timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        fronts = {r.src_row: r.front for r in streaming.occupancy.with_front(batch, dt.datetime(2026, 3, 8, 2, 15)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert fronts == {1: dt.datetime(2026, 3, 8, 2, 15), 2: dt.datetime(2026, 3, 8, 2, 30)}
