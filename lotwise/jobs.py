@@ -264,7 +264,7 @@ def row_audit(spark: SparkSession, source_dir: str, root: str | None = None) ->
     inputs = read_inputs(spark, source_dir)
     warehouse = default_warehouse(spark, root)
     result = warehouse.load(inputs)
-    dim, facts = warehouse.dim(), warehouse.facts()
+    dim, facts = warehouse.snapshot(result)
     stages = [
         ("zones_extracted", inputs.zones),
         ("readings_extracted", inputs.readings),
@@ -322,23 +322,26 @@ def run_sql(spark: SparkSession, warehouse: Warehouse, query: str, args: dict |
 def clustered_fact_write(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store the facts laid out by event date and sort order; the stored table read back."""
     warehouse = default_warehouse(spark, root)
-    warehouse.load(read_inputs(spark, source_dir))
-    return warehouse.facts()
+    return warehouse.snapshot(warehouse.load(read_inputs(spark, source_dir)))[1]
 
 
 def export_processed(spark: SparkSession, source_dir: str, out_dir: str | None = None, root: str | None = None) -> DataFrame:
     """Load, then export dimension, facts, zone report and hourly report as CSV; rows per export."""
     warehouse = default_warehouse(spark, root)
-    warehouse.load(read_inputs(spark, source_dir))
+    dim, facts = warehouse.snapshot(warehouse.load(read_inputs(spark, source_dir)))
     out_dir = out_dir or f"{shared_root(spark)}/lotwise/exports"
-    counts = export_warehouse(warehouse, out_dir)
+    counts = export_tables(dim, facts, out_dir)
     return spark.createDataFrame(list(counts.items()), "export string, rows long")
 
 
 def export_warehouse(warehouse: Warehouse, out_dir: str) -> dict[str, int]:
-    """Write the four CSV exports of a loaded warehouse; returns data lines per export."""
-    facts, dim = warehouse.facts(), warehouse.dim()
-    ranges = partitions_for(warehouse.spark, facts.count(), 5_000_000)
+    """Write the four CSV exports of the published warehouse tables; returns data lines per export."""
+    return export_tables(warehouse.dim(), warehouse.facts(), out_dir)
+
+
+def export_tables(dim: DataFrame, facts: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write dimension, facts, zone report and hourly report as CSV exports; returns data lines per export."""
+    ranges = partitions_for(facts.sparkSession, facts.count(), 5_000_000)
     outputs = {
         "dim_zones_processed": (dim.orderBy("zone_id"), False),
         "fact_occupancy_processed": (facts.repartitionByRange(ranges, "id").sortWithinPartitions("id"), False),
