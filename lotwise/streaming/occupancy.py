@@ -9,7 +9,7 @@ zone dimension are static and joined to the stream.
   continue across batches and restarts.
 * ``start_zone_occupancy`` and ``start_quality_monitor`` keep running totals
   in Spark's state store (checkpointed, so they survive restarts).
-* ``start_hourly_windows`` and ``start_late_readings`` judge every reading
+* ``start_hourly_windows`` and ``start_late_readings`` compare every reading
   against the event-time front: the greatest event time of all earlier
   readings, including earlier readings of the same batch. Spark's watermark
   only moves between batches, so the front is computed explicitly.
@@ -173,7 +173,7 @@ def start_quality_monitor(
 ) -> list[StreamingQuery]:
     """Running advisory counts: totals in one query, distinct (time, spot) pairs in another.
 
-    Duplicates are judged against every earlier reading. The pair query keeps
+    Duplicates are counted against every earlier reading. The pair query keeps
     one state row per (event time, spot) with its first and last file
     position; Spark combines each pair map-side before the shuffle, so a pair
     repeated very often costs one row per task. A pair is new in a batch when
