@@ -147,7 +147,12 @@ def check_types(dim: DataFrame, facts: DataFrame, dim_source: DataFrame) -> Data
 
 
 def quality_report(dim: DataFrame, facts: DataFrame, dim_source: DataFrame) -> DataFrame:
-    """Every advisory and constraint check in one table, with a pass flag per check."""
+    """Every advisory and constraint check in one table, with a pass flag per check.
+
+    The facts are read by four branches only: the advisory pass (grouped by
+    event time and spot), the id repeats, the foreign key (grouped by zone)
+    and one scalar pass for the required columns and text lengths.
+    """
     adv = advisory_counts(facts).selectExpr(
         "stack(3, 'null_zone_id', null_zones, 'duplicate_readings', dupes, 'invalid_status', invalid) as (check_name, violations)"
     ).withColumn("advisory", F.lit(True))
@@ -157,16 +162,22 @@ def quality_report(dim: DataFrame, facts: DataFrame, dim_source: DataFrame) -> D
         .otherwise("dup_fact_id").alias("check_name"),
         F.col("surplus_rows").alias("violations"),
     )
-    nulls = check_not_null(dim, facts).agg(F.lit("null_required").alias("check_name"), F.sum("nulls").alias("violations"))
     orphans = check_foreign_key(dim, facts).agg(
         F.lit("orphan_zone_id").alias("check_name"), F.coalesce(F.sum("facts"), F.lit(0)).alias("violations")
     )
-    types = check_types(dim, facts, dim_source)
-    too_long = types.where(F.col("max_length").isNotNull()).agg(
-        F.lit("too_long").alias("check_name"), F.sum("violations").alias("violations")
-    )
-    stamps = types.where(F.col("max_length").isNull()).select(F.lit("bad_load_timestamp").alias("check_name"), "violations")
-    constraints = uniq.unionByName(nulls).unionByName(orphans).unionByName(too_long).unionByName(stamps)
+
+    def scalar(df: DataFrame, required, limits) -> DataFrame:
+        nulls = [F.count_if(F.col(c).isNull()) for c in required]
+        long_values = [F.count_if(text_too_long(c, lim)) for _, c, lim in limits]
+        return df.agg(sum(nulls[1:], nulls[0]).alias("nulls"), sum(long_values[1:], long_values[0]).alias("long"))
+
+    dim_limits = [s for s in rules.TEXT_LIMITS if s[0].startswith("dim_zones.")]
+    fact_limits = [s for s in rules.TEXT_LIMITS if s[0].startswith("fact_occupancy.")]
+    both = scalar(dim, DIM_REQUIRED, dim_limits).unionByName(scalar(facts, FACT_REQUIRED, fact_limits))
+    totals = both.agg(F.sum("nulls").alias("nulls"), F.sum("long").alias("long"))
+    per_check = totals.selectExpr("stack(2, 'null_required', nulls, 'too_long', long) as (check_name, violations)")
+    stamps = bad_load_timestamps(dim_source).select(F.lit("bad_load_timestamp").alias("check_name"), "violations")
+    constraints = uniq.unionByName(per_check).unionByName(orphans).unionByName(stamps)
     out = adv.unionByName(constraints.withColumn("advisory", F.lit(False)))
     return out.select(
         "check_name",
