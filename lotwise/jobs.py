@@ -135,6 +135,7 @@ zone_hourly_series = _with_dim(reports.zone_hourly_series)
 approx_distinct_spots = _with_dim(reports.approx_distinct_spots)
 approx_duration_quantiles = _with_dim(reports.approx_duration_quantiles)
 spot_turnover = _with_dim(reports.spot_turnover)
+payment_by_hour = _with_dim(reports.payment_by_hour)
 
 
 def busiest_spots(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:

@@ -259,3 +259,30 @@ def spot_turnover(facts: DataFrame, dim: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("readings"), F.count_if("changed").alias("turnovers")]
     out = by_zone(flagged, dim, per_day, aggs)
     return out.select("zone_name", "event_date", F.col("readings").cast("long"), F.col("turnovers").cast("long"))
+
+
+def payment_by_hour(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Payments per zone and hour of day, with refunds (negative amounts) counted apart.
+
+    Amounts that are NULL or NaN are not payments. ``total_payment`` adds
+    every amount, refunds included; ``refund_total`` adds the negative ones
+    only (0.0 when there are none).
+    """
+    amount = F.col("payment_amount")
+    valid = amount.isNotNull() & ~F.isnan(amount)
+    refund = valid & (amount < 0)
+    aggs = [
+        F.count_if(valid).alias("paid_readings"),
+        F.coalesce(F.sum(F.when(valid, amount)), F.lit(0.0)).alias("total_payment"),
+        F.count_if(refund).alias("refunds"),
+        F.coalesce(F.sum(F.when(refund, amount)), F.lit(0.0)).alias("refund_total"),
+    ]
+    out = by_zone(facts, dim, [hour_of_day("event_timestamp").alias("hour_of_day")], aggs)
+    return out.select(
+        "zone_name",
+        "hour_of_day",
+        F.col("paid_readings").cast("long"),
+        F.col("total_payment").cast("double"),
+        F.col("refunds").cast("long"),
+        F.col("refund_total").cast("double"),
+    )

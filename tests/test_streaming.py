@@ -91,3 +91,34 @@ def test_front_is_independent_of_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert fronts == {1: dt.datetime(2026, 3, 8, 2, 15), 2: dt.datetime(2026, 3, 8, 2, 30)}
+
+
+def test_hourly_windows_drop_readings_more_than_eleven_days_behind(spark, scratch):
+    import datetime as dt
+
+    from lotwise import schemas
+
+    # Made-up readings of one zone: the front reaches 20 March, then one reading arrives
+    # ten days behind it (counted) and one twelve days behind (dropped).
+    zones = spark.createDataFrame([(0, None, "North Lot", 1, "AREA 1", 10, None)], schemas.RAW_ZONES)
+    sections = spark.createDataFrame([("Zone A", "NORTH LOT")], schemas.SECTION_MAP)
+    dim = build_dim_zones(zones)
+
+    def reading(pos, ts):
+        return (pos, ts, 1, "Zone A", "Occupied", "Car", 1.0, 10, 20.0, "Low", None, None)
+
+    batches = [
+        [reading(1, "2026-03-01 08:10:00"), reading(2, "2026-03-20 09:00:00")],
+        [reading(3, "2026-03-10 09:30:00"), reading(4, "2026-03-08 08:59:59")],
+    ]
+    landing = f"{scratch}/landing"
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.RAW_READINGS).coalesce(1).write.mode("append").parquet(landing)
+    q = streaming.start_hourly_windows(streaming.reading_stream(spark, landing), sections, dim, f"{scratch}/out", f"{scratch}/ck")
+    q.awaitTermination()
+    got = {r.window_start: r.total_events for r in streaming.hourly_windows_so_far(spark, f"{scratch}/out", dim).collect()}
+    assert got == {
+        dt.datetime(2026, 3, 1, 8): 1,
+        dt.datetime(2026, 3, 20, 9): 1,
+        dt.datetime(2026, 3, 10, 9): 1,
+    }
