@@ -100,15 +100,18 @@ def raw_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
 
 # -- warehouse reports --------------------------------------------------------------
 def zone_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which zones are most occupied: readings, occupied readings and exact rate per zone, highest first."""
     _, dim, facts = built(spark, source_dir)
     return reports.zone_occupancy(facts, dim)
 
 
 def hourly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupancy rate per hour of day over all dates, counting facts with and without a zone."""
     return reports.hourly_occupancy(built(spark, source_dir)[2])
 
 
 def peak_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Peak hours against off-peak hours, counting facts with and without a zone."""
     return reports.peak_comparison(built(spark, source_dir)[2])
 
 
@@ -151,18 +154,22 @@ def current_spot_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- quality ------------------------------------------------------------------------
 def quality_gate(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Verdict of the advisory checks; with ``strict`` a failed verdict fails the job."""
     return quality.quality_gate(built(spark, source_dir)[2], strict=strict)
 
 
 def check_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts whose zone could not be resolved."""
     return quality.check_null_keys(built(spark, source_dir)[2])
 
 
 def check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus readings per spot and event time."""
     return quality.check_duplicates(built(spark, source_dir)[2])
 
 
 def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts whose status is not exactly one of the two valid values."""
     return quality.check_domain(built(spark, source_dir)[2])
 
 
@@ -175,25 +182,30 @@ check_foreign_key.__name__, check_foreign_key.__doc__ = "check_foreign_key", qua
 
 
 def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text values longer than their declared limit, and unreadable load timestamps."""
     inputs, dim, facts = built(spark, source_dir)
     return quality.check_types(dim, facts, first_listings(inputs.zones))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every advisory and constraint check with its violations and a pass flag."""
     inputs, dim, facts = built(spark, source_dir)
     return quality.quality_report(dim, facts, first_listings(inputs.zones))
 
 
 def unmapped_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings without a zone, grouped by raw section label, with the reason."""
     inputs = read_inputs(spark, source_dir)
     return quality.unmapped_sections(inputs.readings, inputs.sections, _build_dim(inputs.zones))
 
 
 def duplicate_reading_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (event time, spot) held by more than one fact."""
     return quality.duplicate_reading_groups(built(spark, source_dir)[2])
 
 
 def invalid_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invalid status values and how often each occurs."""
     return quality.invalid_status_values(built(spark, source_dir)[2])
 
 
