@@ -71,6 +71,23 @@ def lookup_join(
     on = list(on)
     if how not in _JOIN_TYPES:
         raise ValueError(f"lookup_join supports {_JOIN_TYPES}")
+    joined = _lookup_join(big, small, on, how, null_safe, max_broadcast_rows, salt_buckets, salt_source)
+    if how in ("left_semi", "left_anti"):
+        # A filtering join keeps the large side's columns, in their order.
+        return joined.select(*big.columns)
+    return joined
+
+
+def _lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str,
+    null_safe: bool,
+    max_broadcast_rows: int | None,
+    salt_buckets: int,
+    salt_source: Sequence[str] | None,
+) -> DataFrame:
     if max_broadcast_rows is None:
         setting = big.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
         max_broadcast_rows = int(setting) if setting else DEFAULT_BROADCAST_ROWS

@@ -102,3 +102,14 @@ def test_reports_are_unchanged_when_lookups_are_too_large_to_broadcast(spark):
     finally:
         spark.conf.unset("spark.lotwise.lookup.broadcastRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("limit", [None, 0])
+def test_lookup_join_anti_and_semi(spark, limit):
+    big = spark.createDataFrame([(i, f"k{i % 4}") for i in range(400)], "id long, k string")
+    small = spark.createDataFrame([("k0",), ("k2",)], "k string")
+    semi = lookup_join(big, small, ["k"], "left_semi", max_broadcast_rows=limit, salt_source=["id"])
+    anti = lookup_join(big, small, ["k"], "left_anti", max_broadcast_rows=limit, salt_source=["id"])
+    assert semi.columns == ["id", "k"] and anti.columns == ["id", "k"]
+    assert sorted(r.id for r in semi.collect()) == [i for i in range(400) if i % 4 in (0, 2)]
+    assert sorted(r.id for r in anti.collect()) == [i for i in range(400) if i % 4 in (1, 3)]
