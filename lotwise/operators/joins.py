@@ -26,6 +26,15 @@ _COUNTS_LOCK = threading.Lock()
 _COUNTS_KEPT = 512
 
 
+def remember_row_count(df: DataFrame, n: int) -> None:
+    """Record that ``df`` has ``n`` rows, known from the job that built it."""
+    key = (id(df.sparkSession), df.semanticHash())
+    with _COUNTS_LOCK:
+        _COUNTS[key] = n
+        while len(_COUNTS) > _COUNTS_KEPT:
+            _COUNTS.popitem(last=False)
+
+
 def row_count(df: DataFrame) -> int:
     """``df.count()``, remembered for the DataFrame's logical plan."""
     key = (id(df.sparkSession), df.semanticHash())
@@ -34,10 +43,7 @@ def row_count(df: DataFrame) -> int:
             _COUNTS.move_to_end(key)
             return _COUNTS[key]
     n = df.count()
-    with _COUNTS_LOCK:
-        _COUNTS[key] = n
-        while len(_COUNTS) > _COUNTS_KEPT:
-            _COUNTS.popitem(last=False)
+    remember_row_count(df, n)
     return n
 
 

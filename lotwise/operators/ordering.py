@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.operators.joins import remember_row_count
+
 _B = "__bucket"
 _SB = "__sub_bucket"
 
@@ -134,7 +136,9 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "id", **bucket_opti
     w = Window.partitionBy(_B, _SB).orderBy(order_col)
     out = _with_buckets(df, order_col, plan).join(F.broadcast(table), [_B, _SB], "inner")
     out = out.withColumn(id_col, (F.col("__offset") + F.row_number().over(w)).cast("long"))
-    return out.drop(_B, _SB, "__offset")
+    out = out.drop(_B, _SB, "__offset")
+    remember_row_count(out, plan.rows)
+    return out
 
 
 def running_max_before(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lotwise import rules
 from lotwise.functions import normalize_name, try_parse_timestamp
-from lotwise.operators import keep_first, lookup_join, number_rows
+from lotwise.operators import keep_first, lookup_join, number_rows, remember_row_count, row_count
 
 
 def is_sentinel(name_col: str = "community_name_en"):
@@ -47,7 +47,7 @@ def first_listings(zones: DataFrame) -> DataFrame:
 def build_dim_zones(zones: DataFrame) -> DataFrame:
     """Clean the zone register into ``dim_zones`` (one row per kept zone)."""
     numbered = number_rows(first_listings(zones), "src_row", "zone_id")
-    return numbered.select(
+    dim = numbered.select(
         F.col("zone_id").cast("int"),
         F.col("zone_name"),
         F.col("community_num").cast("int"),
@@ -55,6 +55,9 @@ def build_dim_zones(zones: DataFrame) -> DataFrame:
         F.col("park_spaces_count").cast("int").alias("total_capacity"),
         try_parse_timestamp("load_timestamp").alias("load_timestamp"),
     )
+    # The numbering counted the zones; lookups against the dimension reuse that count.
+    remember_row_count(dim, row_count(numbered))
+    return dim
 
 
 def zone_rejects(zones: DataFrame) -> DataFrame:
