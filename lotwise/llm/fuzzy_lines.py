@@ -12,8 +12,8 @@ from lotwise.llm.saved import saved, small
 
 #: Lines count as the same from this share of common shingles.
 LEAST = 0.8
-#: 16 characters from each start of a word on; scripts without spaces have one from each character.
-SHINGLE = r"(?<![\p{L}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])(?=(\S.{0,15}))"
+#: 16 characters from the line's start and after each white space; scripts without spaces have one after each character.
+SHINGLE = r"(?:^|[\s\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff])(?=(\S.{0,15}))"
 #: A line's signature is its smallest shingle hashes; any two of them are a band.
 SIGNATURE = 4
 
@@ -40,9 +40,8 @@ def near_links(documents: DataFrame, signed: DataFrame) -> DataFrame:
     keyed = signed.where("s1 is not null").select("id", F.explode(F.array(*bands)).alias("band")).where("band is not null")
     shared = keyed.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
     pairs = saved(keyed.join(small(saved(shared)), "band").where("id <> other").select("id", "other").distinct())
-    wanted = saved(pairs.select("id").union(pairs.select("other")).distinct())
-    texts = lines_of(documents).join(small(wanted), "id", "left_semi").dropDuplicates(["id"])
-    sets = saved(texts.select("id", shingles("line").alias("set")))
+    wanted = saved(signed.join(pairs.select("id").union(pairs.select("other")).distinct(), "id").select("id", "key", "place"))
+    sets = saved(lines_of(documents).join(small(wanted), ["id", "key", "place"]).select("id", shingles("line").alias("set")))
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("set").alias("other_set")), "other")
     common = F.size(F.array_intersect("set", "other_set"))
     return both.where(common >= LEAST * (F.size("set") + F.size("other_set") - common)).select("id", "other")
