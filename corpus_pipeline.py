@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import decontamination, fuzzy_lines, language, queries, simhash
-from lotwise.llm.saved import saved, small, written
+from lotwise.llm.saved import saved, small, unused, written
 
 #: A document whose language is less certain than this is rejected.
 LEAST_CERTAIN = 0.5
@@ -19,15 +19,17 @@ LEAST_CERTAIN = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled documents have; texts without letters go."""
     model = language.trained(docs, "text", "lang", "doc_id", queries.tokenizer("byte_bpe_multi_50k.tiktoken"))
-    named = docs.withColumn("_found", language.identify(docs, model)("text"))
-    known = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_CERTAIN)
+    found = unused(docs, "_found")
+    named = docs.withColumn(found, language.identify(docs, model)("text"))
+    known = (F.col(found)["lang"] != language.UNDETERMINED) & (F.col(found)["score"] >= LEAST_CERTAIN)
     return named.where(known).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with lines that repeat across the corpus left in one place only."""
-    cleaned = fuzzy_lines.without_repeated_lines(docs, "doc_id", "text", "_removed")
-    length = F.when(F.col("_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    removed = unused(docs, "_removed")
+    cleaned = fuzzy_lines.without_repeated_lines(docs, "doc_id", "text", removed)
+    length = F.when(F.col(removed) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length).select(*docs.columns)
 
 
@@ -41,8 +43,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     benchmark = queries.table(spark, sf_dir, "benchmark")
-    found = decontamination.contamination(docs, benchmark, "item_id", "text", "_found")
-    return found.where(F.size("_found.matches") == 0).select(*docs.columns)
+    name = unused(docs, "_found")
+    found = decontamination.contamination(docs, benchmark, "item_id", "text", name)
+    return found.where(F.size(F.col(name)["matches"]) == 0).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

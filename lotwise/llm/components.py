@@ -14,9 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one ordered type; their names, order and repeats don't matter,
     and rows with a null or with twice the same node link nothing.
 
-    Each round hangs every node below its smallest neighbour, follows those pointers four steps
-    up, and replaces the nodes of all links by where they have arrived. Links inside a component
-    vanish, so the rounds grow with the logarithm of the longest path. A node with very many links
+    Each round hangs every node below its smallest neighbour, follows those pointers to the top in
+    steps of doubling length, and replaces the nodes of all links by where they have arrived. Links
+    between nodes with the same top vanish, and the next round links the tops that are left. A node with very many links
     only ever takes part in plain joins, which Spark splits, and in combined minima.
     """
     a, b = links.columns
@@ -24,11 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = saved(pairs.union(pairs.select("other", "node")).distinct())
     found = saved(pairs.select("node", F.col("node").alias("component")).distinct())
     while not pairs.isEmpty():
-        up = pairs.groupBy("node").agg(F.min("other").alias("above")).where("above < node")
-        up = saved(up)
-        for _ in range(2):
-            next_up = up.select(F.col("node").alias("above"), F.col("above").alias("higher"))
-            up = saved(up.join(next_up, "above", "left").select("node", F.coalesce("higher", "above").alias("above")))
+        up = saved(pairs.groupBy("node").agg(F.min("other").alias("above")).where("above < node"))
+        climbing = True
+        while climbing:
+            higher = up.select(F.col("node").alias("above"), F.col("above").alias("higher"))
+            joined = up.select("node", "above").join(higher, "above", "left")
+            up = saved(joined.select("node", F.coalesce("higher", "above").alias("above"), F.col("higher").isNotNull().alias("moved")))
+            climbing = not up.where("moved").isEmpty()
         pairs = saved(moved(moved(pairs, "node", up), "other", up).where("node <> other").distinct())
         found = saved(moved(found, "component", up))
     return found

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.saved import unused
+
 #: Words that must match in a row; a shorter item must match as a whole.
 WINDOW = 10
 #: Benchmark words that are sent to the tasks at a time, and training words that share a suffix array.
@@ -149,7 +151,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, key: str, text: st
     ``benchmark`` has the columns ``key`` and ``text``. Every row of ``documents`` stays, with all its columns.
     """
     found = find_matches(benchmark, key, text)
-    parts = [f"_{name}_{n}" for n in range(len(found))]
+    parts = [unused(documents, f"_{name}_{n}") for n in range(len(found))]
     searched = documents
     for part, function in zip(parts, found):
         searched = searched.withColumn(part, function(text))

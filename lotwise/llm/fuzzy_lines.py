@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components
-from lotwise.llm.saved import saved, small
+from lotwise.llm.saved import saved, small, unused
 
 #: Lines count as the same from this share of common shingles.
 LEAST = 0.8
@@ -73,9 +73,10 @@ def without_repeated_lines(documents: DataFrame, key: str, text: str, removed: s
     apart by 64-bit hashes: among a billion lines, the odds that any two are mixed up are one to forty.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    places = saved(repeated_lines(rows)).withColumnRenamed("key", "_key").withColumnRenamed("dropped", "_dropped")
-    joined = documents.join(small(places), F.col(key).eqNullSafe(F.col("_key")), "left")
-    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_dropped", i))
-    count = F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped"))
-    shown = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+    owner, dropped = unused(documents, "_owner"), unused(documents, "_dropped")
+    places = small(saved(repeated_lines(rows).toDF(owner, dropped)))
+    joined = documents.join(places, F.col(key).eqNullSafe(F.col(owner)), "left")
+    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(dropped, i))
+    count = F.when(F.col(dropped).isNull(), 0).otherwise(F.size(dropped))
+    shown = F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
     return joined.select(*(shown.alias(text) if c == text else F.col(c) for c in documents.columns), count.alias(removed))

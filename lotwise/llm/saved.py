@@ -27,19 +27,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def saved(frame: DataFrame) -> DataFrame:
-    """``frame``, computed once and stored; what is built on it starts from there."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def written(frame: DataFrame, name: str) -> DataFrame:
     """``frame``, written as a new Parquet table of its own in the shared folder and read again."""
     path = f"{shared_folder(frame.sparkSession)}/{name}-{uuid.uuid4()}"
     frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def saved(frame: DataFrame) -> DataFrame:
+    """``frame``, computed once and stored; what is built on it starts from there.
+
+    It is a written table and no checkpoint, because Spark then knows its real size. A checkpoint keeps the
+    estimate of the plan behind it, and in a loop of joins these estimates multiply without end.
+    """
+    return written(frame, "step")
 
 
 def small(rows: DataFrame) -> DataFrame:
     """``rows``, marked for broadcasting if they are few; they are counted, so store them before."""
     return F.broadcast(rows) if rows.count() <= SMALL else rows
+
+
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, or the first longer form of it that no column of ``frame`` has."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
