@@ -10,9 +10,11 @@ warehouse folder) unless an output folder is given.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise import schemas
 from lotwise.plans import dashboard, quality, reports
@@ -32,7 +34,7 @@ from lotwise.plans.warehouse import (
     view_row_counts,
 )
 from lotwise.plans.warehouse import run_etl as _run_etl
-from lotwise.sources.csv import new_version_id, read_csv_export, write_csv_export
+from lotwise.sources.csv import new_version_id, read_csv_export, read_deliveries, write_csv_export
 from lotwise.sources.tables import RawInputs, read_inputs
 
 
@@ -244,13 +246,37 @@ def distinct_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str, ttl: float = 60.0) -> DataFrame:
-    """Compute every dashboard panel from one shared snapshot; one row per panel with its rows."""
-    _, dim, facts = built(spark, source_dir)
-    snapshot = dashboard.DashboardSnapshot(lambda: dashboard.dashboard_frame(facts, dim), ttl=ttl)
-    panels = snapshot.panels()
-    counts = [(name, df.count()) for name, df in panels.items()]
-    snapshot.close()
-    return spark.createDataFrame(counts, "panel string, rows long")
+    """Every panel's rows, from one shared snapshot: (panel, row), with each row as JSON."""
+    snapshot = dashboard_snapshot(spark, source_dir, ttl)
+    shown = [df.select(F.lit(name).alias("panel"), F.to_json(F.struct("*")).alias("row")) for name, df in snapshot.panels().items()]
+    return reduce(DataFrame.unionByName, shown)
+
+
+def dashboard_snapshot(spark: SparkSession, source_dir: str, ttl: float = 60.0) -> dashboard.DashboardSnapshot:
+    """A snapshot that lists and reads the inputs again whenever it is rebuilt, so it follows new deliveries."""
+
+    def build() -> DataFrame:
+        _, dim, facts = built(spark, source_dir)
+        return dashboard.dashboard_frame(facts, dim)
+
+    return dashboard.DashboardSnapshot(build, ttl=ttl)
+
+
+def etl_from_csv(
+    spark: SparkSession, zones_csv: str, readings_csv: str, sections: DataFrame, root: str | None = None
+) -> DataFrame:
+    """Full load from delivered CSV folders without row numbers; the stored facts with their zone's name."""
+    inputs = RawInputs(
+        zones=read_deliveries(spark, zones_csv, schemas.RAW_ZONES, "src_row"),
+        sections=sections,
+        readings=read_deliveries(spark, readings_csv, schemas.RAW_READINGS, "src_row"),
+    )
+    warehouse = default_warehouse(spark, root)
+    dim, facts = warehouse.snapshot(warehouse.load(inputs))
+    named = facts.join(dim.select("zone_id", "zone_name"), "zone_id", "left")
+    columns = list(schemas.FACT_COLUMNS)
+    columns.insert(columns.index("zone_id") + 1, "zone_name")
+    return named.select(*columns)
 
 
 # -- warehouse jobs -----------------------------------------------------------------
@@ -282,7 +308,7 @@ def row_audit(spark: SparkSession, source_dir: str, root: str | None = None) ->
         ("zones_extracted", inputs.zones),
         ("readings_extracted", inputs.readings),
         ("zones_cleaned", _build_dim(inputs.zones)),
-        ("facts_built", inputs.readings.select("src_row")),
+        ("facts_built", _build_facts(inputs.readings, inputs.sections, dim)),
         ("zone_report", reports.zone_occupancy(facts, dim)),
         ("hourly_report", reports.hourly_occupancy(facts)),
     ]

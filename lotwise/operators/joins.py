@@ -1,121 +1,24 @@
-"""Lookup joins whose small side is broadcast only after its size is checked."""
+"""Joins of a large table with a lookup whose keys are unique."""
 
 from __future__ import annotations
 
-import threading
-from collections import OrderedDict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task; the session
-# setting BROADCAST_ROWS_CONF overrides it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-BROADCAST_ROWS_CONF = "spark.lotwise.lookup.broadcastRows"
-# Copies of the lookup when it is too large to broadcast; spreads a hot key over this many tasks.
-DEFAULT_SALT_BUCKETS = 32
 
-_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
+def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
+    """An ordinary join; Spark broadcasts a small lookup and splits the partitions of a hot key.
 
-# Row counts of lookups already checked, by logical plan. A plan that reads
-# generated offsets (as the dimension does) is unique to the DataFrame that
-# built it, so the same lookup used by several joins of one job is counted once.
-_COUNTS: OrderedDict[tuple[int, int], int] = OrderedDict()
-_COUNTS_LOCK = threading.Lock()
-_COUNTS_KEPT = 512
-
-
-def remember_row_count(df: DataFrame, n: int) -> None:
-    """Record that ``df`` has ``n`` rows, known from the job that built it."""
-    key = (id(df.sparkSession), df.semanticHash())
-    with _COUNTS_LOCK:
-        _COUNTS[key] = n
-        while len(_COUNTS) > _COUNTS_KEPT:
-            _COUNTS.popitem(last=False)
-
-
-def row_count(df: DataFrame) -> int:
-    """``df.count()``, remembered for the DataFrame's logical plan."""
-    key = (id(df.sparkSession), df.semanticHash())
-    with _COUNTS_LOCK:
-        if key in _COUNTS:
-            _COUNTS.move_to_end(key)
-            return _COUNTS[key]
-    n = df.count()
-    remember_row_count(df, n)
-    return n
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    null_safe: bool = False,
-    max_broadcast_rows: int | None = None,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    salt_source: Sequence[str] | None = None,
-) -> DataFrame:
-    """Join a large table to a lookup whose keys are unique.
-
-    The lookup is counted first. Up to ``max_broadcast_rows`` rows (default:
-    the session setting ``spark.lotwise.lookup.broadcastRows``, else two
-    million) it is broadcast, so the large side is never shuffled and a hot key costs
-    nothing extra. Beyond that both sides are shuffled, but on a salted key:
-    each large row draws one of ``salt_buckets`` salts from a hash of
-    ``salt_source`` columns (deterministic, so a retried task sees the same
-    salt) and the lookup is repeated once per salt, which splits any hot key
-    over ``salt_buckets`` tasks.
-
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. With
-    ``null_safe`` a NULL key matches a NULL lookup key. Pass the whole
-    lookup rather than a projection of it: Spark prunes the unused columns,
-    and the size check is then shared by every join with that lookup.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. With ``null_safe`` a NULL key matches a
+    NULL lookup key. A filtering join keeps the large side's columns, in their order.
     """
-    on = list(on)
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"lookup_join supports {_JOIN_TYPES}")
-    joined = _lookup_join(big, small, on, how, null_safe, max_broadcast_rows, salt_buckets, salt_source)
-    if how in ("left_semi", "left_anti"):
-        # A filtering join keeps the large side's columns, in their order.
-        return joined.select(*big.columns)
-    return joined
-
-
-def _lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    how: str,
-    null_safe: bool,
-    max_broadcast_rows: int | None,
-    salt_buckets: int,
-    salt_source: Sequence[str] | None,
-) -> DataFrame:
-    if max_broadcast_rows is None:
-        setting = big.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-        max_broadcast_rows = int(setting) if setting else DEFAULT_BROADCAST_ROWS
-    salted = row_count(small) > max_broadcast_rows
-    if salted:
-        source = list(salt_source) if salt_source else list(big.columns)
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in source]), F.lit(salt_buckets))
-        big = big.withColumn("__salt", salt)
-        copies = F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))
-        small = small.withColumn("__salt", F.explode(copies))
-        keys = [*on, "__salt"]
+    if null_safe:
+        renamed = small.select(*(small[c].alias(f"__r_{c}") if c in on else small[c] for c in small.columns))
+        same = reduce(lambda a, b: a & b, (big[k].eqNullSafe(renamed[f"__r_{k}"]) for k in on))
+        joined = big.join(renamed, same, how)
+        joined = joined if how in ("left_semi", "left_anti") else joined.drop(*(f"__r_{k}" for k in on))
     else:
-        small = F.broadcast(small)
-        keys = on
-    if not null_safe:
-        return big.join(small, keys, how).drop("__salt")
-    renamed = small.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in small.columns])
-    cond = None
-    for k in keys:
-        term = big[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    joined = big.join(renamed, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.drop("__salt")
-    return joined.drop(*[f"__r_{k}" for k in keys], "__salt")
+        joined = big.join(small, list(on), how)
+    return joined.select(*big.columns) if how in ("left_semi", "left_anti") else joined

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.operators.joins import remember_row_count
 
 _B = "__bucket"
 _SB = "__sub_bucket"
@@ -74,7 +73,9 @@ def plan_buckets(
     share, which happens when key values cluster.
     """
     key = F.col(order_col)
-    agg = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
+    agg = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n"), F.count_if(key.isNull()).alias("nulls")).first()
+    if agg["nulls"]:
+        raise ValueError(f"{agg['nulls']} rows have no {order_col}, which sets their order")
     n = int(agg["n"] or 0)
     if n == 0:
         return BucketPlan(0, 1, {}, [], 0)
@@ -137,7 +138,6 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "id", **bucket_opti
     out = _with_buckets(df, order_col, plan).join(F.broadcast(table), [_B, _SB], "inner")
     out = out.withColumn(id_col, (F.col("__offset") + F.row_number().over(w)).cast("long"))
     out = out.drop(_B, _SB, "__offset")
-    remember_row_count(out, plan.rows)
     return out
 
 

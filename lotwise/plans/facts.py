@@ -44,8 +44,8 @@ def build_fact_occupancy(readings: DataFrame, sections: DataFrame, dim: DataFram
     """Turn every sensor reading into an occupancy fact (the ``fact_occupancy`` schema).
 
     ``id`` numbers the readings 1..N in file order (``src_row``) without gaps;
-    the section lookup is a size-checked broadcast join, so the readings are
-    shuffled once, for the numbering.
+    Spark broadcasts the section lookup while it is small, and the readings are
+    then shuffled once, for the numbering.
     """
     needed = readings.select(
         "src_row",
@@ -60,7 +60,7 @@ def build_fact_occupancy(readings: DataFrame, sections: DataFrame, dim: DataFram
         "Nearby_Traffic_Level",
     )
     numbered = number_rows(needed, "src_row", "id")
-    keyed = lookup_join(numbered, section_zone_keys(sections, dim), ["Parking_Lot_Section"], "left", salt_source=["src_row"])
+    keyed = lookup_join(numbered, section_zone_keys(sections, dim), ["Parking_Lot_Section"], "left")
     keyed = with_parsed_timestamp(keyed, "Timestamp", "event_timestamp", "event timestamp")
     ts = F.col("event_timestamp")
     return keyed.select(
@@ -81,7 +81,7 @@ def build_fact_occupancy(readings: DataFrame, sections: DataFrame, dim: DataFram
 
 def star_join(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Facts with their zone's name and capacity; facts without a matching zone drop out."""
-    joined = lookup_join(facts, dim, ["zone_id"], "inner", salt_source=["id"])
+    joined = lookup_join(facts, dim, ["zone_id"], "inner")
     return joined.select(
         "id",
         "event_timestamp",

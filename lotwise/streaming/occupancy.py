@@ -51,7 +51,7 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def unnumbered_facts(readings: DataFrame, sections: DataFrame, dim: DataFrame) -> DataFrame:
     """Readings as facts without ids (a stream cannot number rows); keeps ``src_row``."""
-    keyed = lookup_join(readings, section_zone_keys(sections, dim), ["Parking_Lot_Section"], "left", salt_source=["src_row"])
+    keyed = lookup_join(readings, section_zone_keys(sections, dim), ["Parking_Lot_Section"], "left")
     keyed = with_parsed_timestamp(keyed, "Timestamp", "event_timestamp", "event timestamp")
     ts = F.col("event_timestamp")
     return keyed.select(
@@ -286,7 +286,8 @@ def start_late_readings(
     spark = readings.sparkSession
 
     def late(batch: DataFrame) -> DataFrame:
-        lateness = F.timestamp_diff("MINUTE", F.col("event_timestamp"), F.col("front"))
+        # A difference of zone-free timestamps; functions on instants would apply the session's time zone.
+        lateness = F.expr("CAST(front - event_timestamp AS INTERVAL MINUTE)")
         flagged = batch.where(F.col("front").isNotNull() & (F.col("event_timestamp") < F.col("front") - F.expr(f"INTERVAL {threshold_minutes} MINUTES")))
         return flagged.select("src_row", "event_timestamp", "front", lateness.cast("long").alias("lateness_minutes"))
 

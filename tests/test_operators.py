@@ -64,52 +64,33 @@ def test_keep_first_per_key_with_hot_and_null_keys(spark):
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-def test_lookup_join_salted_equals_broadcast(spark, null_safe):
+def test_lookup_join_with_a_hot_key_and_no_broadcast(spark, null_safe):
     big = spark.createDataFrame([(i, "A" if i % 3 else (None if i % 2 else "B")) for i in range(3_000)], "id long, k string")
     small = spark.createDataFrame([("A", 1), ("B", 2), (None, 3)], "k string, z int")
-    broadcast = lookup_join(big, small, ["k"], "left", null_safe=null_safe)
-    salted = lookup_join(big, small, ["k"], "left", null_safe=null_safe, max_broadcast_rows=0, salt_buckets=4, salt_source=["id"])
-    def rows(df):
-        return sorted((r["id"], r["k"] or "", r["z"]) for r in df.collect())
 
-    assert rows(broadcast) == rows(salted)
-    assert len(rows(salted)) == 3_000
-    nulls = [z for _, k, z in rows(salted) if k == ""]
-    assert set(nulls) == ({3} if null_safe else {None})
+    def rows():
+        return sorted((r["id"], r["k"] or "", r["z"]) for r in lookup_join(big, small, ["k"], "left", null_safe=null_safe).collect())
 
-
-def test_lookup_join_broadcasts_small_side(spark):
-    big = spark.range(1000).withColumn("k", F.col("id") % 5)
-    small = spark.range(5).withColumnRenamed("id", "k").withColumn("z", F.col("k") * 2)
-    plan = lookup_join(big, small, ["k"], "left")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-
-
-def test_reports_are_unchanged_when_lookups_are_too_large_to_broadcast(spark):
-    from compare import assert_same, data_dir
-    from lotwise import jobs
-    from lotwise.plans.reference_sql import reference_sql
-
-    source = data_dir("odd")
-    spark.conf.set("spark.lotwise.lookup.broadcastRows", "0")
+    expected = rows()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for name in ("build_fact_occupancy", "zone_occupancy", "weekday_occupancy", "unmapped_sections", "zone_rejects"):
-            df = getattr(jobs, name)(spark, source)
-            plan = df._jdf.queryExecution().executedPlan().toString()
-            assert "__salt" in plan, name
-            assert_same(df, reference_sql(name), source)
+        assert rows() == expected and len(expected) == 3_000
     finally:
-        spark.conf.unset("spark.lotwise.lookup.broadcastRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {z for _, k, z in expected if k == ""} == ({3} if null_safe else {None})
+
+
+def test_rows_without_an_order_are_an_error(spark):
+    rows = spark.createDataFrame([(1,), (None,)], "pos long")
+    with pytest.raises(ValueError, match="1 rows have no pos"):
+        number_rows(rows, "pos")
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_lookup_join_anti_and_semi(spark, limit):
+def test_lookup_join_anti_and_semi(spark):
     big = spark.createDataFrame([(i, f"k{i % 4}") for i in range(400)], "id long, k string")
     small = spark.createDataFrame([("k0",), ("k2",)], "k string")
-    semi = lookup_join(big, small, ["k"], "left_semi", max_broadcast_rows=limit, salt_source=["id"])
-    anti = lookup_join(big, small, ["k"], "left_anti", max_broadcast_rows=limit, salt_source=["id"])
+    semi = lookup_join(big, small, ["k"], "left_semi")
+    anti = lookup_join(big, small, ["k"], "left_anti")
     assert semi.columns == ["id", "k"] and anti.columns == ["id", "k"]
     assert sorted(r.id for r in semi.collect()) == [i for i in range(400) if i % 4 in (0, 2)]
     assert sorted(r.id for r in anti.collect()) == [i for i in range(400) if i % 4 in (1, 3)]
