@@ -9,6 +9,7 @@ warehouse folder) unless an output folder is given.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from functools import reduce
 
@@ -318,6 +319,25 @@ def row_audit(spark: SparkSession, source_dir: str, root: str | None = None) ->
     return spark.createDataFrame(counted, "stage string, rows long")
 
 
+def zone_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupied spot-hours per zone and day against capacity."""
+    _, dim, facts = built(spark, source_dir)
+    return reports.zone_utilisation(facts, dim)
+
+
+def period_comparison(
+    spark: SparkSession, source_dir: str, root: str | None = None, last_day: datetime.date | None = None, days: int = 7
+) -> DataFrame:
+    """Load, then compare each zone's latest week with the week before, reading only those days."""
+    warehouse = default_warehouse(spark, root)
+    warehouse.load(read_inputs(spark, source_dir))
+    last_day = last_day or warehouse.facts().agg(F.to_date(F.max("event_timestamp"))).first()[0]
+    if last_day is None:
+        last_day = datetime.date.today()
+    facts = warehouse.facts_between(last_day - datetime.timedelta(days=2 * days - 1), last_day)
+    return reports.period_comparison(facts, warehouse.dim(), last_day, days)
+
+
 def ad_hoc_sql(
     spark: SparkSession,
     source_dir: str,

@@ -13,6 +13,7 @@ warehouse views compute them.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -286,3 +287,43 @@ def payment_by_hour(facts: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("refunds").cast("long"),
         F.col("refund_total").cast("double"),
     )
+
+
+def zone_utilisation(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Occupied spot-hours per zone and day, against the hours that the zone's capacity offers.
+
+    A fact's status holds until its spot's next fact and belongs to the fact's own zone; the last
+    fact of a spot opens no interval. Intervals are split at midnight, and every day has 24 hours.
+    """
+    in_order = Window.partitionBy("spot_id").orderBy("event_timestamp", "id")
+    opened = facts.select("zone_id", "is_occupied", "event_timestamp", F.lead("event_timestamp").over(in_order).alias("until"))
+    opened = opened.where("zone_id is not null and until > event_timestamp")
+    days = F.sequence(F.to_date("event_timestamp"), F.to_date("until"))
+    split = opened.withColumn("event_date", F.explode(days)).selectExpr(
+        "zone_id", "is_occupied", "event_date",
+        "least(until, cast(date_add(event_date, 1) as timestamp_ntz)) - greatest(event_timestamp, cast(event_date as timestamp_ntz)) as held",
+    )
+    seconds = F.expr("cast(cast(held as interval second) as decimal(20, 6))")
+    held = split.select("zone_id", "is_occupied", "event_date", seconds.alias("seconds")).where("seconds > 0")
+    hours = F.sum(F.col("seconds") * F.col("is_occupied")).cast("double") / 3600
+    out = by_zone(held, dim, ["event_date"], [hours.alias("occupied_spot_hours")])
+    share = 100 * F.col("occupied_spot_hours") / (24 * F.col("total_capacity"))
+    return out.select("zone_name", "event_date", "total_capacity", "occupied_spot_hours", share.alias("utilisation_pct"))
+
+
+def period_comparison(facts: DataFrame, dim: DataFrame, last_day: datetime.date, days: int = 7) -> DataFrame:
+    """Each zone's occupancy in the ``days`` days up to ``last_day``, and in as many days before.
+
+    ``facts`` are those of both periods; the caller reads no others.
+    """
+    current = F.to_date("event_timestamp") > F.lit(last_day - datetime.timedelta(days=days))
+    sums = []
+    for name, inside in (("current", current), ("previous", ~current)):
+        sums.append(F.count_if(inside).alias(f"{name}_events"))
+        sums.append(F.coalesce(F.sum(F.when(inside, F.col("is_occupied"))), F.lit(0)).alias(f"{name}_occupied"))
+    out = by_zone(facts, dim, [], sums)
+    for name in ("current", "previous"):
+        out = out.withColumn(f"{name}_pct", pct_half_up(f"{name}_occupied", f"{name}_events"))
+    columns = [f"{name}_{what}" for name in ("current", "previous") for what in ("events", "occupied", "pct")]
+    change = F.round(F.col("current_pct") - F.col("previous_pct"), 1)
+    return out.select("zone_name", *columns, change.alias("change_points"))

@@ -11,7 +11,7 @@ ORDERED = {
     "zone_occupancy", "hourly_occupancy", "peak_comparison", "run_etl", "zone_rate", "vehicle_counts",
     "traffic_counts", "hourly_rate", "peak_rate", "capacity_vs_demand", "event_detail", "raw_preview",
 }
-WRITES = {"run_etl", "etl_restart", "register_report_views", "export_processed", "row_audit", "clustered_fact_write"}
+WRITES = {"run_etl", "etl_restart", "register_report_views", "export_processed", "row_audit", "clustered_fact_write", "period_comparison"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
