@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.llm.prefix_bpe import PrefixBpe, Remembered, from_ranks, pattern_for
+from lotwise.llm.prefix_bpe import PrefixBpe, Remembered, from_ranks, pattern_for, read_ranks
 
 
 @cache
@@ -21,6 +21,11 @@ def vocabulary(content: bytes) -> tuple[PrefixBpe, Remembered]:
     return bpe, Remembered(lambda piece: np.array(bpe.piece(piece.encode()), "<u4").tobytes())
 
 
+@cache
+def token_bytes(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(content).items()}
+
+
 def encode(ranks_file: str) -> Callable[..., Column]:
     """A function of a text column that gives its token ids, as little-endian unsigned 32-bit integers.
 
@@ -44,7 +49,7 @@ def decode(ranks_file: str) -> Callable[..., Column]:
 
     @F.pandas_udf("binary")
     def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = vocabulary(content)[0].tokens
+        tokens = token_bytes(content)
         for ids in batches:
             yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in ids])
 

@@ -21,7 +21,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A match depends on no character this far behind its start and two behind its end.
 REACH = 3
 #: Encoded pieces, and judged pairs of tokens, that a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED, REMEMBERED_PAIRS = 400_000, 800_000
 #: Stands for the token before the first one.
 NONE = 0x7FFFFFFF
 FAR_CHARACTERS = re.compile("[\U00010000-\U0010ffff]")
@@ -78,7 +78,7 @@ class PrefixBpe:
             sizes.setdefault(token[-3:], set()).add(len(token))
         #: By the last three bytes before a position: the lengths of the tokens that can end there, longest first.
         self.sizes = Remembered(lambda tail: sorted({n for i in range(3) for n in sizes.get(tail[i:], ())}, reverse=True))
-        self.apart = Remembered(self.stay_apart)
+        self.apart = Remembered(self.stay_apart, REMEMBERED_PAIRS)
 
     def merged(self, data: bytes) -> list[bytes]:
         """Plain BPE: merge the first pair of lowest rank until none is left."""
@@ -132,9 +132,14 @@ class PrefixBpe:
         return counts
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Tokens with their ranks, from lines of a base64 token and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line)}
+
+
 def from_ranks(content: bytes) -> PrefixBpe:
-    """A vocabulary of base64 tokens with their ranks, one pair a line."""
-    ids = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line)}
+    """The vocabulary of a rank file, whose tokens merge in the order of their ranks."""
+    ids = read_ranks(content)
     return PrefixBpe(ids, lambda left, right: ids.get(left + right), whole=True)
 
 
