@@ -8,11 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.prefix_bpe import PrefixBpe, Remembered, from_ranks, pattern_for, read_ranks
 
+#: Text that a Python worker gets at a time; the session's usual 64 MB take several times their size in each of its workers.
+BATCH_BYTES = 4 << 20
+
 
 @cache
 def vocabulary(content: bytes) -> tuple[PrefixBpe, Remembered]:
@@ -33,6 +36,7 @@ def encode(ranks_file: str) -> Callable[..., Column]:
     are ordinary text. A null or empty text has no ids.
     """
     content = Path(ranks_file).read_bytes()
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -21,7 +21,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A match depends on no character this far behind its start and two behind its end.
 REACH = 3
 #: Encoded pieces, and judged pairs of tokens, that a worker remembers.
-REMEMBERED, REMEMBERED_PAIRS = 400_000, 800_000
+REMEMBERED, REMEMBERED_PAIRS = 300_000, 500_000
 #: Stands for the token before the first one.
 NONE = 0x7FFFFFFF
 FAR_CHARACTERS = re.compile("[\U00010000-\U0010ffff]")
