@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from math import inf
 
 import regex
 
@@ -20,8 +21,8 @@ import regex
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A match depends on no character this far behind its start and two behind its end.
 REACH = 3
-#: Encoded pieces, and judged pairs of tokens, that a worker remembers.
-REMEMBERED, REMEMBERED_PAIRS = 300_000, 500_000
+#: Results that a worker remembers for each kind of question, and characters of the encoded pieces that it knows.
+REMEMBERED, KNOWN_CHARACTERS = 300_000, 5_000_000
 #: Stands for the token before the first one.
 NONE = 0x7FFFFFFF
 FAR_CHARACTERS = re.compile("[\U00010000-\U0010ffff]")
@@ -54,15 +55,13 @@ def pattern_for(text: str) -> re.Pattern[str]:
 class Remembered(dict):
     """Results by key, worked out on first use; emptied when it is full, so its memory is bounded."""
 
-    def __init__(self, make: Callable[[object], object], most: int = REMEMBERED) -> None:
-        self.make, self.most = make, most
+    def __init__(self, make: Callable[[object], object]) -> None:
+        self.make = make
 
     def __missing__(self, key: object) -> object:
-        if len(self) >= self.most:
+        if len(self) >= REMEMBERED:
             self.clear()
-        made = self.make(key)
-        if not isinstance(key, str) or len(key) <= 64:
-            self[key] = made
+        made = self[key] = self.make(key)
         return made
 
 
@@ -78,23 +77,47 @@ class PrefixBpe:
             sizes.setdefault(token[-3:], set()).add(len(token))
         #: By the last three bytes before a position: the lengths of the tokens that can end there, longest first.
         self.sizes = Remembered(lambda tail: sorted({n for i in range(3) for n in sizes.get(tail[i:], ())}, reverse=True))
-        self.apart = Remembered(self.stay_apart, REMEMBERED_PAIRS)
+        self.states = Remembered(lambda token: self.merges(self.tokens[token]))
+        self.apart = Remembered(self.stay_apart)
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """Plain BPE: merge the first pair of lowest rank until none is left."""
-        parts = [data[i : i + 1] for i in range(len(data))]
+    def merges(self, token: bytes) -> list[tuple[float, bytes, bytes]] | None:
+        """Plain BPE of one token's bytes: for each state, the next merge's rank, and the first and last part.
+
+        None if the bytes don't end up as one token.
+        """
+        parts, states = [token[i : i + 1] for i in range(len(token))], []
         while len(parts) > 1:
             ranks = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := self.pair_rank(*pair)) is not None]
             if not ranks:
-                break
-            _, i = min(ranks)
+                return None
+            rank, i = min(ranks)
+            states.append((rank, parts[0], parts[-1]))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return [*states, (inf, token, token)]
 
     def stay_apart(self, pair: int) -> bool:
-        """Whether merging the bytes of both tokens gives these two tokens (of no left one: the right one)."""
-        left, right = self.tokens[pair >> 32], self.tokens[pair & 0xFFFFFFFF]
-        return self.merged(left + right) == ([left, right] if left else [right])
+        """Whether merging the bytes of both tokens gives these two tokens (of no left one: the right one).
+
+        Until a merge crosses their border, each token merges as it does alone. So both lists of states
+        are followed together, lowest rank first and the left one on ties, to see whether one crosses.
+        """
+        left, right = self.states[pair >> 32], self.states[pair & 0xFFFFFFFF]
+        if left is None or right is None:
+            return False
+        if pair >> 32 == NONE:
+            return True
+        i = j = 0
+        while True:
+            (next_left, _, last), (next_right, first, _) = left[i], right[j]
+            crossing = self.pair_rank(last, first)
+            if crossing is not None and crossing < next_left and crossing <= next_right:
+                return False
+            if next_left == next_right == inf:
+                return True
+            if next_left <= next_right:
+                i += 1
+            else:
+                j += 1
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """For each prefix of one piece, from the empty one, the id of its encoding's last token.
@@ -113,25 +136,52 @@ class PrefixBpe:
                 raise ValueError(f"the vocabulary has no token for the byte {data[end - 1]}")
         return last
 
-    def piece(self, data: bytes) -> list[int]:
-        """Token ids of one piece."""
+    def piece(self, data: bytes, last: list[int] | None = None) -> list[int]:
+        """Token ids of one piece; ``last``: its ``last_tokens``, if they are known."""
         if self.whole and data in self.ids:
             return [self.ids[data]]
-        last, end, found = self.last_tokens(data), len(data), []
+        last, end, found = last or self.last_tokens(data), len(data), []
         while end:
             found.append(last[end])
             end -= len(self.tokens[last[end]])
         return found[::-1]
 
-    def prefix_counts(self, data: bytes) -> list[int]:
-        """For each prefix of one piece, from the empty one, its number of tokens."""
-        last, counts = self.last_tokens(data), [0]
+    def prefix_counts(self, data: bytes, last: list[int] | None = None) -> list[int]:
+        """For each prefix of one piece, from the empty one, its number of tokens; ``last`` as for ``piece``."""
+        last, counts = last or self.last_tokens(data), [0]
         for end in range(1, len(last)):
             whole = self.whole and data[:end] in self.ids
             counts.append(1 if whole else counts[end - len(self.tokens[last[end]])] + 1)
         return counts
 
 
+class KnownPieces(dict):
+    """Results by piece, for a worker that meets most pieces again and again."""
+
+    def __init__(self, bpe: PrefixBpe, result: Callable[[bytes, list[int]], object]) -> None:
+        """``result``: what to keep of a piece and its ``last_tokens``."""
+        self.bpe, self.result, self.characters = bpe, result, 0
+
+    def learn(self, pieces: set[str]) -> None:
+        """Make sure that all ``pieces`` are known; earlier ones are forgotten when they take too much memory.
+
+        New pieces are taken in order, and each carries on from the beginning it shares with the one before.
+        """
+        if self.characters > KNOWN_CHARACTERS:
+            self.clear()
+            self.characters = 0
+        before, last = b"", [NONE]
+        for piece in sorted(p for p in pieces if p not in self):
+            data, same = piece.encode(), 0
+            for old, new in zip(before, data):
+                if old != new:
+                    break
+                same += 1
+            before, last = data, self.bpe.last_tokens(data, last[: same + 1])
+            self[piece] = self.result(data, last)
+            self.characters += len(piece)
+
+
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Tokens with their ranks, from lines of a base64 token and its rank."""
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line)}

@@ -27,14 +27,13 @@ def tokenizer(name: str) -> str:
 
 def encoded(documents: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256, ids): token ids, and a digest of what they decode to."""
-    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
-    ids = documents.select("doc_id", encoding.encode(ranks)("text").alias("ids"))
-    return ids.select(
+    both = encoding.encode_and_decode(tokenizer("byte_bpe_multi_50k.tiktoken"))
+    return documents.select("doc_id", both("text").alias("found")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(encoding.decode(ranks)("ids"), 256).alias("decoded_sha256"),
-        "ids",
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
+        F.col("found.ids").alias("ids"),
     )
 
 

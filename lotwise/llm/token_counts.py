@@ -6,21 +6,21 @@ import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache
-from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.llm.prefix_bpe import PrefixBpe, Remembered, from_json, pattern_for
+from lotwise.llm.encoding import in_small_batches
+from lotwise.llm.prefix_bpe import KnownPieces, PrefixBpe, from_json, pattern_for
 
 
 @cache
-def vocabulary(content: bytes) -> tuple[PrefixBpe, re.Pattern[str], Remembered]:
-    """The vocabulary, its special strings, and the counts of pieces met before, as each worker keeps them."""
+def vocabulary(content: bytes) -> tuple[re.Pattern[str], KnownPieces]:
+    """The vocabulary's special strings, and the counts of pieces met before, as each worker keeps them."""
     bpe, special = from_json(content)
     strings = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
-    return bpe, strings, Remembered(lambda piece: bpe.prefix_counts(piece.encode())[-1])
+    return strings, KnownPieces(bpe, lambda piece, last: bpe.prefix_counts(piece, last)[-1])
 
 
 def token_count(vocabulary_file: str) -> Callable[..., Column]:
@@ -29,18 +29,16 @@ def token_count(vocabulary_file: str) -> Callable[..., Column]:
     ``vocabulary_file``: a byte-level BPE vocabulary with its merges, as JSON. Its special strings
     count as one token wherever a text holds them. A null or empty text has none.
     """
-    content = Path(vocabulary_file).read_bytes()
+    content = in_small_batches(vocabulary_file)
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        _, special, known = vocabulary(content)
-
-        def count(text: str | None) -> int:
-            parts = special.split(text or "")
-            return len(parts) - 1 + sum(sum(map(known.__getitem__, pattern_for(p).findall(p))) for p in parts)
-
+        special, known = vocabulary(content)
         for texts in batches:
-            yield pd.Series([count(t) for t in texts], dtype="int64")
+            parts = [special.split(t or "") for t in texts]
+            pieces = [[piece for p in ps for piece in pattern_for(p).findall(p)] for ps in parts]
+            known.learn(set().union(*pieces))
+            yield pd.Series([len(ps) - 1 + sum(map(known.__getitem__, found)) for ps, found in zip(parts, pieces)], dtype="int64")
 
     return tokens
 

@@ -19,7 +19,7 @@ TEXTS = [None, "", " ", "a \n\n b", "we're\x1cit's ½²٣ 漢字 ก็า 👩
 
 @cache
 def library():
-    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=encoding.vocabulary(read(RANKS))[0].ids, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=prefix_bpe.from_ranks(read(RANKS)).ids, special_tokens={})
 
 
 def read(path):
@@ -48,7 +48,7 @@ def test_empty_table(spark):
 
 
 def test_edits_give_the_ids_of_the_new_text():
-    bpe, draw = encoding.vocabulary(read(RANKS))[0], random.Random(1)
+    bpe, draw = prefix_bpe.from_ranks(read(RANKS)), random.Random(1)
     letters = "there's a 12\n .é"
     for _ in range(300):
         text = prefix_bpe.Encoded(bpe, "".join(draw.choices(letters, k=20)))
@@ -59,7 +59,7 @@ def test_edits_give_the_ids_of_the_new_text():
 
 
 def test_every_prefix_has_its_own_count():
-    bpe, tokenizer, draw = token_counts.vocabulary(read(MERGES))[0], Tokenizer.from_file(MERGES), random.Random(2)
+    bpe, tokenizer, draw = prefix_bpe.from_json(read(MERGES))[0], Tokenizer.from_file(MERGES), random.Random(2)
     for _ in range(200):
         text = "".join(draw.choices("thean'resl  \n1é.", k=14))
         counts = [len(tokenizer.encode(text[:n]).ids) for n in range(len(text) + 1)]
@@ -68,6 +68,29 @@ def test_every_prefix_has_its_own_count():
         assert budget.longest(4) == max(n for n, count in enumerate(counts) if count <= 4)
 
 
-def test_memory_is_bounded():
-    known = prefix_bpe.Remembered(len, most=3)
+def test_both_ways_in_one_pass(spark):
+    rows = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id int, text string")
+    both = rows.select("text", encoding.encode(RANKS)("text").alias("ids"), encoding.encode_and_decode(RANKS)("text").alias("both"))
+    for row in both.collect():
+        assert row.both.ids == row.ids and bytes(row.both.decoded).decode() == (row.text or "")
+
+
+def test_two_tokens_stay_apart_just_when_merging_leaves_them():
+    bpe, draw = prefix_bpe.from_ranks(read(RANKS)), random.Random(3)
+    tokens = sorted(t for t in bpe.ids if t.isalpha() and len(t) < 5)
+    for _ in range(5000):
+        left, right = draw.choices(tokens, k=2)
+        merged = library()._encode_single_piece(left + right) if left + right not in bpe.ids else [bpe.ids[left + right]]
+        assert bpe.stay_apart(bpe.ids[left] << 32 | bpe.ids[right]) == (merged == [bpe.ids[left], bpe.ids[right]])
+
+
+def test_memory_is_bounded(monkeypatch):
+    monkeypatch.setattr(prefix_bpe, "REMEMBERED", 3)
+    known = prefix_bpe.Remembered(len)
     assert [known["a" * n] for n in range(10)] == list(range(10)) and len(known) <= 3
+    monkeypatch.setattr(prefix_bpe, "KNOWN_CHARACTERS", 10)
+    bpe = prefix_bpe.from_ranks(read(RANKS))
+    pieces = prefix_bpe.KnownPieces(bpe, bpe.piece)
+    for n in range(1, 20):
+        pieces.learn({"ab" * n})
+        assert pieces["ab" * n] == bpe.piece(b"ab" * n) and len(pieces) < 5
