@@ -12,15 +12,21 @@ from lotwise.llm.saved import saved, small, unused
 
 #: Lines count as the same from this share of common shingles.
 LEAST = 0.8
-#: 16 characters from the line's start and after each white space; scripts without spaces have one after each character.
-SHINGLE = r"(?:^|[\s\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff])(?=(\S.{0,15}))"
+#: A word ends at white space, punctuation or a symbol, and after each character of scripts without spaces.
+BREAK = r"\x00-/:-@\[-`{-\u00bf\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2000-\u2bff\u3000-\u9fff"
+#: 16 characters from the line's start and from each start of a word.
+SHINGLE = rf"(?:^|[{BREAK}])(?=(\S.{{0,15}}))"
+#: In words of 16 characters and more, also from each character after the 15th: so every character is in a shingle.
+LONG_WORD = rf"(?:^|[{BREAK}])[^{BREAK}]{{16}}"
+LONG_WORD_SHINGLE = rf"(?:^|[{BREAK}]|(?<=[^{BREAK}]{{15}}))(?=(\S.{{0,15}}))"
 #: A line's signature is its smallest shingle hashes; any two of them are a band.
 SIGNATURE = 4
 
 
 def shingles(line: str) -> Column:
     """Distinct hashes of a line's shingles, ascending."""
-    found = F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+    plain, long = (F.regexp_extract_all(line, F.lit(pattern), F.lit(1)) for pattern in (SHINGLE, LONG_WORD_SHINGLE))
+    found = F.when(F.col(line).rlike(LONG_WORD), long).otherwise(plain)
     return F.sort_array(F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle))))
 
 
@@ -33,11 +39,11 @@ def lines_of(documents: DataFrame) -> DataFrame:
 def near_links(documents: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs of ids of different lines with at least LEAST of their shingles in common.
 
-    Lines that share a band are candidates. Each is compared with one line of its band, so that a
+    Lines that share a band are candidates; a line with a single shingle has that one as its band. Each is compared with one line of its band, so that a
     large group of near copies takes one comparison for each of them and not for each pair.
     """
-    bands = [F.when(F.col(f"s{b}").isNotNull(), F.xxhash64(f"s{a}", f"s{b}")) for a, b in combinations(range(SIGNATURE), 2)]
-    keyed = signed.where("s1 is not null").select("id", F.explode(F.array(*bands)).alias("band")).where("band is not null")
+    bands = [F.when(F.col(f"s{b}").isNotNull() | F.lit(b == 1), F.xxhash64(f"s{a}", f"s{b}")) for a, b in combinations(range(SIGNATURE), 2)]
+    keyed = signed.where("s0 is not null").select("id", F.explode(F.array(*bands)).alias("band")).where("band is not null")
     shared = keyed.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
     pairs = saved(keyed.join(small(saved(shared)), "band").where("id <> other").select("id", "other").distinct())
     wanted = saved(signed.join(pairs.select("id").union(pairs.select("other")).distinct(), "id").select("id", "key", "place"))

@@ -83,6 +83,16 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert fuzzy_lines.without_repeated_lines(table(spark, []), "doc_id", "text").collect() == []
 
 
+def test_lines_are_compared_to_their_last_character(spark):
+    draw = random.Random(9)
+    digits = "".join(draw.choices("0123456789abcdef", k=80))
+    fields = [str(draw.randint(1000, 9999999)) for _ in range(60)]
+    different = ["Source: https://www.example.com/a", "Source: https://www.example.com/b", f"file {digits}", f"file {digits[:40]}{digits[:40]}"]
+    alike = [",".join(fields), ",".join([*fields[:30], "changed", *fields[31:]]), digits * 3, digits * 2 + "0" + digits, "word", " word"]
+    found = fuzzy_lines.without_repeated_lines(table(spark, [*different, *alike]), "doc_id", "text")
+    assert [r.text for r in found.orderBy("doc_id").collect()] == [*different, alike[0], "", alike[2], "", "word", ""]
+
+
 def test_benchmark_passages_equal_a_search_for_every_window(spark):
     draw = random.Random(6)
     items = [" ".join(draw.choices("abcd", k=n)) for n in (30, 12, 10, 10, 4, 0)] + [None]
