@@ -36,21 +36,55 @@ def lines_of(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("id", F.xxhash64("line"))
 
 
+def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (id, other) and whether they have at least LEAST of their shingles in common."""
+    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("set").alias("other_set")), "other")
+    common = F.size(F.array_intersect("set", "other_set"))
+    return both.select("id", "other", (common >= LEAST * (F.size("set") + F.size("other_set") - common)).alias("alike"))
+
+
 def near_links(documents: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs of ids of different lines with at least LEAST of their shingles in common.
 
-    Lines that share a band are candidates; a line with a single shingle has that one as its band. Each is compared with one line of its band, so that a
-    large group of near copies takes one comparison for each of them and not for each pair.
+    Lines that share a band are candidates; a line with a single shingle has that one as its band. Each is
+    compared with one line of its band, so that a large group of near copies takes one comparison for each
+    of them and not for each pair. Bands in which some line is unlike that one are searched in full.
     """
     bands = [F.when(F.col(f"s{b}").isNotNull() | F.lit(b == 1), F.xxhash64(f"s{a}", f"s{b}")) for a, b in combinations(range(SIGNATURE), 2)]
     keyed = signed.where("s0 is not null").select("id", F.explode(F.array(*bands)).alias("band")).where("band is not null")
     shared = keyed.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
-    pairs = saved(keyed.join(small(saved(shared)), "band").where("id <> other").select("id", "other").distinct())
-    wanted = saved(signed.join(pairs.select("id").union(pairs.select("other")).distinct(), "id").select("id", "key", "place"))
+    placed = saved(keyed.join(small(saved(shared)), "band"))
+    wanted = saved(signed.join(placed.select("id").distinct(), "id").select("id", "key", "place"))
     sets = saved(lines_of(documents).join(small(wanted), ["id", "key", "place"]).select("id", shingles("line").alias("set")))
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("set").alias("other_set")), "other")
-    common = F.size(F.array_intersect("set", "other_set"))
-    return both.where(common >= LEAST * (F.size("set") + F.size("other_set") - common)).select("id", "other")
+    compared = saved(alike(placed.where("id <> other").select("id", "other").distinct(), sets))
+    links = compared.where("alike").select("id", "other")
+    mixed = placed.join(compared.where("not alike"), ["id", "other"]).select("band").distinct()
+    rest = saved(placed.join(mixed, "band", "left_semi").select("id").distinct())
+    return links if rest.isEmpty() else links.union(links_between(sets.join(rest, "id").dropDuplicates(["id"]), links))
+
+
+def links_between(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs of like lines among ``sets`` (id, set) that ``links`` don't connect yet.
+
+    Two like lines have one of their rarest shingles in common: of the shorter line one of the first
+    1 - 2 * LEAST / (1 + LEAST), of the longer one of the first 1 - LEAST. What many lines share is not
+    among these, unless it makes up nearly all of a line.
+    """
+    parts = saved(sets.select("id", F.size("set").alias("size"), F.explode("set").alias("shingle")))
+    counts = parts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle")))
+    lines = parts.join(counts, "shingle", "left").groupBy("id", "size").agg(ranked.alias("ranked"))
+    first = lambda share: F.col("size") - F.ceil(F.round(share * F.col("size"), 6)) + 1
+    rare = lines.select("id", "size", F.posexplode(F.slice("ranked", F.lit(1), first(LEAST).cast("int"))).alias("rank", "part")).where("part.n > 1")
+    found = rare.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+    index = F.col("rank") < first(2 * LEAST / (1 + LEAST))
+    found = saved(found.select("id", "size", F.col("part.shingle").alias("shingle"), F.coalesce("component", "id").alias("component"), index.alias("index")))
+    longer = found.select("shingle", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
+    groups = found.where("index").select("shingle", "component").distinct().join(longer.select("shingle", "other_component").distinct(), "shingle")
+    pairs = found.where("index").join(groups.where("component <> other_component"), ["shingle", "component"]).join(longer, ["shingle", "other_component"])
+    pairs = pairs.where((F.col("size") <= F.col("other_size")) & (F.col("size") >= LEAST * F.col("other_size")))
+    pairs = saved(pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct())
+    return alike(pairs, sets).where("alike").select("id", "other")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

@@ -93,6 +93,16 @@ def test_lines_are_compared_to_their_last_character(spark):
     assert [r.text for r in found.orderBy("doc_id").collect()] == [*different, alike[0], "", alike[2], "", "word", ""]
 
 
+def test_near_copies_are_found_among_lines_with_a_common_passage(spark):
+    draw = random.Random(10)
+    words = lambda n: " ".join("".join(draw.choices("aeioustrn", k=7)) for _ in range(n))
+    passage = words(60)
+    lines = [f"{passage} {words(20)}" for _ in range(16)]
+    copies = [f"{line} {words(1)}" for line in lines]
+    found = fuzzy_lines.without_repeated_lines(table(spark, [*lines, *copies]), "doc_id", "text")
+    assert [r.text for r in found.orderBy("doc_id").collect()] == [*lines, *[""] * len(copies)]
+
+
 def test_benchmark_passages_equal_a_search_for_every_window(spark):
     draw = random.Random(6)
     items = [" ".join(draw.choices("abcd", k=n)) for n in (30, 12, 10, 10, 4, 0)] + [None]
