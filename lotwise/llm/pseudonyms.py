@@ -13,8 +13,13 @@ EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4})(?!\d)"
 PHONE = r"(?<!\d)(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PRIVATE = "|".join((EMAIL, ADDRESS, DATE, CARD, PHONE))
+#: Groups of digits among which cards may be. They end before a group that begins another private value or a card's expiry.
+NUMBERS = rf"(?<!\d)\d(?:(?:[ -](?!{PHONE}|\d{{4}}-\d\d-\d\d(?!\d)|\d{{1,3}}[./]\d))?\d){{12,}}+"
+PRIVATE = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBERS))
+#: Digits in a card number, longest first, and the mark that is set before one of each length.
+CARD_MARKS = {size: chr(0xE000 + size) for size in range(19, 12, -1)}
+MARK = f"[{''.join(CARD_MARKS.values())}]"
+MARKED_CARD = "|".join(rf"{mark}\d(?:[ -]?{MARK}?\d){{{size - 1}}}" for size, mark in CARD_MARKS.items())
 
 
 def permuted(value: Column, left: Column, right: Column, key: Column) -> Column:
@@ -65,34 +70,66 @@ def in_format(value: Column, digits: Column) -> Column:
     return F.array_join(characters, "")
 
 
+def with_marked_cards(numbers: Column) -> Column:
+    """Groups of digits with a mark before each that begins a card: the longest run of whole groups with a right check digit."""
+    groups = F.regexp_extract_all(numbers, F.lit(r"\d+[ -]?"), F.lit(0))
+    ahead = F.regexp_extract_all(numbers, F.lit(r"(?<!\d)(?=(\d(?:[ -]?\d){0,18}))"), F.lit(1))
+
+    def marked(group: Column, ahead: Column) -> Column:
+        mark = F.lit("")
+        for size, sign in reversed(CARD_MARKS.items()):
+            digits = F.substring(digits_of(ahead), 1, size)
+            whole = ahead.rlike(rf"^\d(?:[ -]?\d){{{size - 1}}}(?!\d)")
+            mark = F.when(whole & (check_digit(F.substring(digits, 1, size - 1)) == F.substring(digits, -1, 1)), sign).otherwise(mark)
+        return F.concat(mark, group)
+
+    return F.array_join(F.zip_with(groups, ahead, marked), "")
+
+
+def with_other_cards(numbers: Column, key: Column) -> Column:
+    """(text, count): groups of digits with each card among them replaced by another valid one; null if there are none."""
+
+    def replaced(marked: Column) -> Column:
+        def other(card: Column) -> Column:
+            value = F.regexp_replace(card, MARK, "")
+            digits = digits_of(value)
+            body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+            return in_format(value, F.concat(body, check_digit(body)))
+
+        others = F.transform(F.regexp_extract_all(marked, F.lit(MARKED_CARD), F.lit(0)), other)
+        between = F.transform(F.split(marked, MARKED_CARD, -1), lambda gap: F.regexp_replace(gap, MARK, ""))
+        text = F.array_join(F.zip_with(between, F.concat(others, F.array(F.lit(""))), lambda gap, card: F.concat(gap, card)), "")
+        return F.when(marked.rlike(MARK), F.struct(text.alias("text"), F.size(others).alias("count")))
+
+    return F.transform(F.array(with_marked_cards(numbers)), replaced)[0]
+
+
 def pseudonym(value: Column, key: Column) -> Column:
-    """What stands for one private value; null if it only looks like one.
+    """(text, count): what stands for one private value, or for all cards among some numbers; null if it only looks like one.
 
     Card numbers must pass their check digit and get a valid one. Network addresses must have
     parts up to 255. Dates must exist, between 1904 and 2099, and become another day of these years.
     Mail addresses are no numbers, so they become a keyed digest.
     """
-    digits = digits_of(value)
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    card = permuted_digits(body, key)
     parts = F.split(value, r"\.")
     octets = F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total * 256 + part.cast("long"))
     moved = permuted(octets, F.lit(65536), F.lit(65536), key)
     address = F.array_join(F.transform(F.array(*(F.lit(256**n) for n in (3, 2, 1, 0))), lambda size: F.floor(moved / size) % 256), ".")
     dated = F.lit(None).cast("string")
     days = F.lit(DAY_SIZES[0] * DAY_SIZES[1])
-    for shape in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy"):
+    for shape in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"):
         day = F.datediff(F.try_to_timestamp(value, F.lit(shape)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         other = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day.cast("long"), *map(F.lit, DAY_SIZES), key).cast("int"))
         dated = F.coalesce(dated, F.when((day >= 0) & (day < days), F.date_format(other, shape)))
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (
+    single = (
         F.when(value.contains("@"), F.concat(F.lit("id"), F.substring(F.sha2(F.concat_ws("|", key, F.lower(value)), 256), 1, 16), F.lit("@mail.invalid")))
         .when(whole(ADDRESS), F.when(~F.exists(parts, lambda part: part.cast("int") > 255), address))
         .when(whole(DATE), dated)
-        .when(whole(CARD), F.when(check_digit(body) == F.substring(digits, -1, 1), in_format(value, F.concat(card, check_digit(card)))))
-        .otherwise(in_format(value, permuted_digits(digits, key)))
+        .otherwise(in_format(value, permuted_digits(digits_of(value), key)))
     )
+    numbers = whole(NUMBERS) & ~whole(PHONE)
+    return F.when(numbers, with_other_cards(value, key)).otherwise(F.struct(single.alias("text"), single.isNotNull().cast("int").alias("count")))
 
 
 def pseudonymised(text: Column | str, key: str) -> Column:
@@ -105,9 +142,9 @@ def pseudonymised(text: Column | str, key: str) -> Column:
     values = F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))
     others = F.transform(values, lambda value: pseudonym(value, F.lit(key)))
     between = F.split(text, PRIVATE, -1)
-    shown = F.concat(F.zip_with(values, others, lambda value, other: F.coalesce(other, value)), F.array(F.lit("")))
+    shown = F.concat(F.zip_with(values, others, lambda value, other: F.coalesce(other["text"], value)), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(between, shown, lambda gap, value: F.concat(gap, value)), "")
-    replaced = F.size(F.filter(others, lambda other: other.isNotNull()))
+    replaced = F.aggregate(others, F.lit(0), lambda total, other: total + F.coalesce(other["count"], F.lit(0)))
     may_hold = text.rlike("[0-9@]")
     return F.struct(
         F.when(may_hold, joined).otherwise(text).alias("text"),

@@ -182,6 +182,28 @@ def test_private_values_keep_their_format(spark):
     assert [tuple(f) for f in found[2:]] == [("plain 12", 0), ("", 0), (None, 0)]
 
 
+def test_private_values_beside_other_numbers_are_found(spark):
+    # Made up for the test: a well-known sample card number, phone numbers and dates.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = {
+        f"{card} 123": (1, [card]),
+        f"{spaced} 12/27": (1, [spaced]),
+        f"1234 {spaced} 123": (1, [spaced]),
+        f"{card} {spaced}": (2, [card, spaced]),
+        "555-123-4567 555-987-6543": (2, ["123-4567", "987-6543"]),
+        f"{card} 12/25/1980": (2, [card, "12/25/1980"]),
+        f"{card} 555-123-4567": (2, [card, "123-4567"]),
+        "4111111111111112 123": (0, []),
+        "1 " * 20_000: (None, []),
+    }
+    rows = table(spark, list(texts)).select("text", pseudonyms.pseudonymised("text", "k").alias("f")).collect()
+    for text, found in rows:
+        count, gone = texts[text]
+        assert count in (None, found.replaced), text
+        assert not any(value in found.text for value in gone), text
+        assert re.sub(r"\d", "9", found.text) == re.sub(r"\d", "9", text)
+
+
 def test_permutation_meets_every_value_once(spark):
     moved = spark.range(91).select(pseudonyms.permuted(F.col("id"), F.lit(7), F.lit(13), F.lit("k")).alias("x"))
     assert sorted(r.x for r in moved.collect()) == list(range(91))
