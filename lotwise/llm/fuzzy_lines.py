@@ -114,7 +114,7 @@ def without_repeated_lines(documents: DataFrame, key: str, text: str, removed: s
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     owner, dropped = unused(documents, "_owner"), unused(documents, "_dropped")
-    places = small(saved(repeated_lines(rows).toDF(owner, dropped)))
+    places = small(saved(repeated_lines(rows).toDF(owner, dropped)), dropped)
     joined = documents.join(places, F.col(key).eqNullSafe(F.col(owner)), "left")
     left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(dropped, i))
     count = F.when(F.col(dropped).isNull(), 0).otherwise(F.size(dropped))

@@ -43,9 +43,13 @@ def saved(frame: DataFrame) -> DataFrame:
     return written(frame, "step")
 
 
-def small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcasting if they are few; they are counted, so store them before."""
-    return F.broadcast(rows) if rows.count() <= SMALL else rows
+def small(rows: DataFrame, array: str | None = None) -> DataFrame:
+    """``rows``, marked for broadcasting if they are few; they are counted, so store them before.
+
+    If they have an ``array`` of numbers, each of its numbers counts as a row as well.
+    """
+    count = rows.count() if array is None else rows.agg(F.sum(F.size(array) + 1)).first()[0] or 0
+    return F.broadcast(rows) if count <= SMALL else rows
 
 
 def unused(frame: DataFrame, name: str) -> str:

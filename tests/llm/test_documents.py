@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.llm import components, decontamination, fuzzy_lines, language, lm_scoring, near_vectors, pseudonyms, sharding, simhash
+from lotwise.llm import components, decontamination, fuzzy_lines, language, lm_scoring, near_vectors, pseudonyms, saved, sharding, simhash
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 # Names that the operators use inside, as columns of the input.
@@ -103,6 +103,14 @@ def test_near_copies_are_found_among_lines_with_a_common_passage(spark):
     assert [r.text for r in found.orderBy("doc_id").collect()] == [*lines, *[""] * len(copies)]
 
 
+def test_only_few_numbers_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(saved, "SMALL", 10)
+    rows = saved.saved(spark.createDataFrame([(1, list(range(5))), (2, list(range(5)))], "key long, dropped array<int>"))
+    hinted = lambda frame: "broadcast" in frame._jdf.queryExecution().logical().toString()
+    assert hinted(saved.small(rows)) and not hinted(saved.small(rows, "dropped"))
+    assert hinted(saved.small(rows.where("key = 1"), "dropped")) and hinted(saved.small(rows.where("false"), "dropped"))
+
+
 def test_benchmark_passages_equal_a_search_for_every_window(spark):
     draw = random.Random(6)
     items = [" ".join(draw.choices("abcd", k=n)) for n in (30, 12, 10, 10, 4, 0)] + [None]
