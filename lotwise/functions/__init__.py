@@ -7,7 +7,6 @@ from lotwise.functions.columns import (
     is_valid_status,
     normalize_name,
     occupied_flag,
-    parse_timestamp,
     pct_half_up,
     peak_flag,
     period_label,
@@ -15,7 +14,7 @@ from lotwise.functions.columns import (
     round_half_even,
     text_too_long,
     try_parse_timestamp,
-    with_parsed_timestamp,
+    with_event_time,
 )
 
 __all__ = [
@@ -25,7 +24,6 @@ __all__ = [
     "is_valid_status",
     "normalize_name",
     "occupied_flag",
-    "parse_timestamp",
     "pct_half_up",
     "peak_flag",
     "period_label",
@@ -33,5 +31,5 @@ __all__ = [
     "round_half_even",
     "text_too_long",
     "try_parse_timestamp",
-    "with_parsed_timestamp",
+    "with_event_time",
 ]

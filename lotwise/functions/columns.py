@@ -34,6 +34,9 @@ def normalize_name(c: ColumnOrName) -> Column:
 # Text that looks like a calendar date and a clock time; hours, months and days may have one digit.
 _DATE_TIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
+# Text layout of sensor event times.
+_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
 
 def try_parse_timestamp(c: ColumnOrName) -> Column:
     """Text to TIMESTAMP_NTZ, or NULL when the text is no valid date and time.
@@ -47,27 +50,17 @@ def try_parse_timestamp(c: ColumnOrName) -> Column:
     return F.when(c.rlike(_DATE_TIME_SHAPE), c.try_cast("timestamp_ntz"))
 
 
-def parse_timestamp(c: ColumnOrName, what: str = "timestamp") -> Column:
-    """Text to TIMESTAMP_NTZ; a present but unreadable value fails the job."""
-    c = _col(c)
-    parsed = try_parse_timestamp(c)
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c)),
-    ).otherwise(parsed).cast("timestamp_ntz")
-
-
-def with_parsed_timestamp(df: DataFrame, source: str, out: str, what: str = "timestamp") -> DataFrame:
-    """Add ``out`` = ``source`` parsed as TIMESTAMP_NTZ; a present but unreadable value fails the job.
+def with_event_time(df: DataFrame, source: str, out: str) -> DataFrame:
+    """Add ``out`` = the event time in ``source`` (``yyyy-MM-dd HH:mm:ss``); any other text fails the job.
 
     The text is parsed once, in a projection of its own, and the check and
     every later use read the parsed column; written inline, the parse would
     run once per use.
     """
     parsed = f"__parsed_{out}"
-    df = df.withColumn(parsed, try_parse_timestamp(source))
+    df = df.withColumn(parsed, F.when(F.col(source).rlike(_EVENT_TIME_SHAPE), F.col(source).try_cast("timestamp_ntz")))
     bad = F.col(source).isNotNull() & F.col(parsed).isNull()
-    checked = F.when(bad, F.raise_error(F.concat(F.lit(f"unreadable {what}: "), F.col(source)))).otherwise(F.col(parsed))
+    checked = F.when(bad, F.raise_error(F.concat(F.lit("unreadable event timestamp: "), F.col(source)))).otherwise(F.col(parsed))
     return df.withColumn(out, checked.cast("timestamp_ntz")).drop(parsed)
 
 

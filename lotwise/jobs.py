@@ -13,7 +13,6 @@ import datetime
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +26,18 @@ from lotwise.plans.facts import build_fact_occupancy as _build_facts
 from lotwise.plans.facts import lookup_missing as _lookup_missing
 from lotwise.plans.facts import lookup_status as _lookup_status
 from lotwise.plans.facts import star_join as _star_join
+from lotwise.plans.forecast import occupancy_forecast as _occupancy_forecast
+from lotwise.plans.repair import repair_readings as _repair_readings
+from lotwise.plans.suggestions import lookup_suggestions as _lookup_suggestions
 from lotwise.plans.warehouse import (
     Warehouse,
     partitions_for,
     restart_load,
-    shared_root,
     view_row_counts,
 )
 from lotwise.plans.warehouse import run_etl as _run_etl
-from lotwise.sources.csv import new_version_id, read_csv_export, read_deliveries, write_csv_export
+from lotwise.sources.csv import read_csv_export, read_deliveries, write_csv_export
+from lotwise.sources.storage import new_version_id, shared_root, stored
 from lotwise.sources.tables import RawInputs, read_inputs
 
 
@@ -47,11 +49,11 @@ def default_warehouse(spark: SparkSession, root: str | None = None, database: st
 def built(spark: SparkSession, source_dir: str) -> tuple[RawInputs, DataFrame, DataFrame]:
     """Raw inputs, the zone dimension and the facts built from them.
 
-    The dimension is small and read by several joins of one job, so it is
-    persisted once (recomputed from its lineage if an executor is lost).
+    The dimension is read by several joins of one job, so it is stored once; Spark then also
+    knows its size.
     """
     inputs = read_inputs(spark, source_dir)
-    dim = _build_dim(inputs.zones).persist(StorageLevel.MEMORY_AND_DISK)
+    dim = stored(_build_dim(inputs.zones), "dim_zones")
     facts = _build_facts(inputs.readings, inputs.sections, dim)
     return inputs, dim, facts
 
@@ -95,6 +97,12 @@ def lookup_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return _lookup_status(inputs.sections, _build_dim(inputs.zones))
 
 
+def lookup_suggestions(spark: SparkSession, source_dir: str, max_distance: int = 2) -> DataFrame:
+    """Section map entries whose target is not a zone, each with the closest zone names."""
+    inputs = read_inputs(spark, source_dir)
+    return _lookup_suggestions(inputs.sections, _build_dim(inputs.zones), max_distance)
+
+
 def raw_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` readings in file order (a top-n, planned as TakeOrderedAndProject)."""
     readings = read_inputs(spark, source_dir).readings
@@ -331,13 +339,25 @@ def period_comparison(
     """Load, then compare each zone's latest week with the week before, reading only those days."""
     warehouse = default_warehouse(spark, root)
     warehouse.load(read_inputs(spark, source_dir))
-    last_day = last_day or warehouse.facts().agg(F.to_date(F.max("event_timestamp"))).first()[0]
+    last_day = last_day or warehouse.last_day()
     if last_day is None:
         last_day = datetime.date.today()
     facts = warehouse.facts_between(last_day - datetime.timedelta(days=2 * days - 1), last_day)
     return reports.period_comparison(facts, warehouse.dim(), last_day, days)
 
 
+def occupancy_forecast(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Each zone's hourly occupancy in the last ``days`` days, forecast from the time before, beside what happened."""
+    _, dim, facts = built(spark, source_dir)
+    return _occupancy_forecast(facts, dim, days)
+
+
+def repair_readings(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the readings that can be repaired as facts and the others in quarantine; every reading's outcome."""
+    inputs = read_inputs(spark, source_dir)
+    return default_warehouse(spark, root).store_repaired(_repair_readings(inputs.readings, inputs.sections, _build_dim(inputs.zones)))
+
+
 def ad_hoc_sql(
     spark: SparkSession,
     source_dir: str,

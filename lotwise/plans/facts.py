@@ -9,10 +9,10 @@ names. A miss at either step leaves ``zone_id`` NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions import occupied_flag, peak_flag, with_parsed_timestamp
+from lotwise.functions import occupied_flag, peak_flag, with_event_time
 from lotwise.operators import lookup_join, number_rows
 
 
@@ -61,7 +61,12 @@ def build_fact_occupancy(readings: DataFrame, sections: DataFrame, dim: DataFram
     )
     numbered = number_rows(needed, "src_row", "id")
     keyed = lookup_join(numbered, section_zone_keys(sections, dim), ["Parking_Lot_Section"], "left")
-    keyed = with_parsed_timestamp(keyed, "Timestamp", "event_timestamp", "event timestamp")
+    return as_facts(keyed)
+
+
+def as_facts(keyed: DataFrame, *more: Column | str) -> DataFrame:
+    """Numbered readings that have a ``zone_id``, in the columns of the fact table; ``more`` columns may follow."""
+    keyed = with_event_time(keyed, "Timestamp", "event_timestamp")
     ts = F.col("event_timestamp")
     return keyed.select(
         F.col("id").cast("long"),
@@ -76,6 +81,7 @@ def build_fact_occupancy(readings: DataFrame, sections: DataFrame, dim: DataFram
         F.col("Parking_Duration").cast("int").alias("parking_duration_mins"),
         F.col("Weather_Temperature").cast("double").alias("weather_temp"),
         F.col("Nearby_Traffic_Level").alias("traffic_level"),
+        *more,
     )
 
 

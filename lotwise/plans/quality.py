@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import rules
 from lotwise.functions import is_valid_status, text_too_long, try_parse_timestamp
+from lotwise.operators import lookup_join
 
 
 class QualityError(RuntimeError):
@@ -26,6 +27,8 @@ class QualityError(RuntimeError):
 
 
 DUPLICATE_KEY = ("event_timestamp", "spot_id")
+#: Checks that only report; all others keep a load from being published.
+ADVISORY = ("null_zone_id", "duplicate_readings", "invalid_status")
 
 
 def advisory_counts(facts: DataFrame) -> DataFrame:
@@ -146,73 +149,56 @@ def check_types(dim: DataFrame, facts: DataFrame, dim_source: DataFrame) -> Data
     return out.select("column_name", F.col("max_length").cast("int"), F.col("violations").cast("long"))
 
 
-def quality_report(dim: DataFrame, facts: DataFrame, dim_source: DataFrame) -> DataFrame:
-    """Every advisory and constraint check in one table, with a pass flag per check.
+def listed(counts: DataFrame, rows: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """(constraint, check_name, violations) from one row of counts."""
+    parts = [F.struct(F.lit(name).alias("constraint"), F.lit(check).alias("check_name"), n.cast("long").alias("violations")) for name, check, n in rows]
+    return counts.select(F.inline(F.array(*parts)))
 
-    The facts are read by four branches only: the advisory pass (grouped by
-    event time and spot), the id repeats, the foreign key (grouped by zone)
-    and one scalar pass for the required columns and text lengths.
-    """
-    adv = advisory_counts(facts).selectExpr(
-        "stack(3, 'null_zone_id', null_zones, 'duplicate_readings', dupes, 'invalid_status', invalid) as (check_name, violations)"
-    ).withColumn("advisory", F.lit(True))
-    uniq = check_unique(dim, facts).select(
-        F.when(F.col("constraint_name") == "dim_zones.zone_id", "dup_zone_id")
-        .when(F.col("constraint_name") == "dim_zones.zone_name", "dup_zone_name")
-        .otherwise("dup_fact_id").alias("check_name"),
-        F.col("surplus_rows").alias("violations"),
-    )
-    orphans = check_foreign_key(dim, facts).agg(
-        F.lit("orphan_zone_id").alias("check_name"), F.coalesce(F.sum("facts"), F.lit(0)).alias("violations")
-    )
 
-    def scalar(df: DataFrame, required, limits) -> DataFrame:
-        nulls = [F.count_if(F.col(c).isNull()) for c in required]
-        long_values = [F.count_if(text_too_long(c, lim)) for _, c, lim in limits]
-        return df.agg(sum(nulls[1:], nulls[0]).alias("nulls"), sum(long_values[1:], long_values[0]).alias("long"))
-
-    dim_limits = [s for s in rules.TEXT_LIMITS if s[0].startswith("dim_zones.")]
-    fact_limits = [s for s in rules.TEXT_LIMITS if s[0].startswith("fact_occupancy.")]
-    both = scalar(dim, DIM_REQUIRED, dim_limits).unionByName(scalar(facts, FACT_REQUIRED, fact_limits))
-    totals = both.agg(F.sum("nulls").alias("nulls"), F.sum("long").alias("long"))
-    per_check = totals.selectExpr("stack(2, 'null_required', nulls, 'too_long', long) as (check_name, violations)")
-    stamps = bad_load_timestamps(dim_source).select(F.lit("bad_load_timestamp").alias("check_name"), "violations")
-    constraints = uniq.unionByName(per_check).unionByName(orphans).unionByName(stamps)
-    out = adv.unionByName(constraints.withColumn("advisory", F.lit(False)))
-    return out.select(
-        "check_name",
-        F.col("violations").cast("long"),
-        F.col("advisory"),
-        (F.col("violations") == 0).alias("passed"),
-    )
+def row_counts(table: str, limits: Sequence[tuple], required: Sequence[str]) -> dict[tuple[str, str], Column]:
+    """Whether a row breaks each check that needs nothing but the row: required columns and text lengths."""
+    nulls = {(f"not null {table}.{c}", "null_required"): F.col(c).isNull() for c in required}
+    return nulls | {(f"length {name} <= {limit}", "too_long"): text_too_long(c, limit) for name, c, limit in limits}
+
 
+def audit(dim: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every advisory and constraint check of the built tables: (constraint, check_name, violations).
 
-def constraint_table(dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every load-blocking constraint with its violation count, as one DataFrame (one row each)."""
-    unique = check_unique(dim, facts).select(
-        F.concat(F.lit("unique "), "constraint_name").alias("constraint"), F.col("surplus_rows").alias("violations")
+    One grouped pass over the facts answers all checks but the uniqueness of their ids, which takes a pass of its own.
+    """
+    of = {table: [limit for limit in rules.TEXT_LIMITS if limit[0].startswith(f"{table}.")] for table in ("dim_zones", "fact_occupancy")}
+    known = dim.select("zone_id").dropna().distinct().withColumn("__known", F.lit(True))
+    broken = row_counts("fact_occupancy", of["fact_occupancy"], FACT_REQUIRED) | {
+        ("facts without zone", "null_zone_id"): F.col("zone_id").isNull(),
+        ("invalid statuses", "invalid_status"): ~is_valid_status("occupancy_status"),
+        ("foreign key fact_occupancy.zone_id", "orphan_zone_id"): F.col("zone_id").isNotNull() & F.col("__known").isNull(),
+    }
+    per_moment = lookup_join(facts, known, ["zone_id"], "left").groupBy(*DUPLICATE_KEY).agg(
+        (F.count("*") - 1).alias("surplus"), *(F.count_if(flag).alias(f"__{n}") for n, flag in enumerate(broken.values()))
     )
-    nulls = check_not_null(dim, facts).select(F.concat(F.lit("not null "), "column_name").alias("constraint"), F.col("nulls").alias("violations"))
-    orphans = check_foreign_key(dim, facts).agg(
-        F.lit("foreign key fact_occupancy.zone_id").alias("constraint"),
-        F.coalesce(F.sum("facts"), F.lit(0)).cast("long").alias("violations"),
+    sums = per_moment.agg(F.coalesce(F.sum("surplus"), F.lit(0)).alias("surplus"), *(F.coalesce(F.sum(f"__{n}"), F.lit(0)).alias(f"__{n}") for n in range(len(broken))))
+    of_facts = [(*name, F.col(f"__{n}")) for n, name in enumerate(broken)]
+    found = listed(sums, [("duplicate readings", "duplicate_readings", F.col("surplus")), *of_facts])
+
+    def surplus(column: str) -> Column:
+        return F.count("*") - F.count_distinct(column) - F.max(F.col(column).isNull().cast("int"))
+
+    broken = row_counts("dim_zones", of["dim_zones"], DIM_REQUIRED)
+    counts = dim.agg(
+        F.coalesce(surplus("zone_id"), F.lit(0)).alias("ids"), F.coalesce(surplus("zone_name"), F.lit(0)).alias("names"),
+        *(F.count_if(flag).alias(f"__{n}") for n, flag in enumerate(broken.values())),
     )
-    dim_specs = [s for s in rules.TEXT_LIMITS if s[0].startswith("dim_zones.")]
-    fact_specs = [s for s in rules.TEXT_LIMITS if s[0].startswith("fact_occupancy.")]
-    parts = [unique, nulls, orphans]
-    for df, specs in ((dim, dim_specs), (facts, fact_specs)):
-        counts = df.agg(*[F.count_if(text_too_long(c, lim)).cast("long").alias(c) for _, c, lim in specs])
-        pairs = ", ".join(f"'length {n} <= {lim}', `{c}`" for n, c, lim in specs)
-        parts.append(counts.selectExpr(f"stack({len(specs)}, {pairs}) as (constraint, violations)"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    unique = [("unique dim_zones.zone_id", "dup_zone_id", F.col("ids")), ("unique dim_zones.zone_name", "dup_zone_name", F.col("names"))]
+    found = found.union(listed(counts, [*unique, *((*name, F.col(f"__{n}")) for n, name in enumerate(broken))]))
+    ids = _key_repeats(facts.select("id"), "id", "")
+    return found.union(listed(ids, [("unique fact_occupancy.id", "dup_fact_id", F.col("surplus_rows"))]))
 
 
-def constraint_violations(dim: DataFrame, facts: DataFrame) -> dict[str, int]:
-    """Counts of every load-blocking constraint violation, computed in one Spark action."""
-    return {r["constraint"]: int(r["violations"]) for r in constraint_table(dim, facts).collect()}
+def quality_report(dim: DataFrame, facts: DataFrame, dim_source: DataFrame) -> DataFrame:
+    """Every advisory and constraint check in one table, with a pass flag per check."""
+    stamps = listed(bad_load_timestamps(dim_source), [("load timestamps", "bad_load_timestamp", F.col("violations"))])
+    sums = audit(dim, facts).union(stamps).groupBy("check_name").agg(F.sum("violations").alias("violations"))
+    return sums.select("check_name", "violations", F.col("check_name").isin(*ADVISORY).alias("advisory"), (F.col("violations") == 0).alias("passed"))
 
 
 def unmapped_sections(readings: DataFrame, sections: DataFrame, dim: DataFrame) -> DataFrame:
@@ -223,7 +209,6 @@ def unmapped_sections(readings: DataFrame, sections: DataFrame, dim: DataFrame)
     Readings are counted per label first, so only one row per label meets
     the lookup.
     """
-    from lotwise.operators import lookup_join
     from lotwise.plans.facts import lookup_status
 
     per_label = readings.groupBy(F.col("Parking_Lot_Section").alias("section")).agg(F.count(F.lit(1)).alias("readings"))

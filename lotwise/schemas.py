@@ -68,8 +68,20 @@ FACT_OCCUPANCY = T.StructType(
     ]
 )
 
+# What repaired readings have beside the columns of a fact.
+REPAIR = T.StructType(
+    [
+        T.StructField("src_row", T.LongType()),
+        T.StructField("raw_status", T.StringType()),
+        T.StructField("raw_section", T.StringType()),
+        T.StructField("zone_name", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
 DIM_COLUMNS = tuple(f.name for f in DIM_ZONES.fields)
 FACT_COLUMNS = tuple(f.name for f in FACT_OCCUPANCY.fields)
+REPAIR_COLUMNS = tuple(f.name for f in REPAIR.fields)
 RAW_READING_COLUMNS = tuple(f.name for f in RAW_READINGS.fields)
 RAW_ZONE_COLUMNS = tuple(f.name for f in RAW_ZONES.fields)
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise import schemas
-from lotwise.functions import hour_start, is_valid_status, occupied_flag, pct_half_up, peak_flag, with_parsed_timestamp
+from lotwise.functions import hour_start, is_valid_status, occupied_flag, pct_half_up, peak_flag, with_event_time
 from lotwise.operators import lookup_join, running_max_before
 from lotwise.plans.facts import build_fact_occupancy, section_zone_keys
 from lotwise.streaming.progress import BatchLog
@@ -52,7 +52,7 @@ def _trigger(writer, available_now: bool, interval: str):
 def unnumbered_facts(readings: DataFrame, sections: DataFrame, dim: DataFrame) -> DataFrame:
     """Readings as facts without ids (a stream cannot number rows); keeps ``src_row``."""
     keyed = lookup_join(readings, section_zone_keys(sections, dim), ["Parking_Lot_Section"], "left")
-    keyed = with_parsed_timestamp(keyed, "Timestamp", "event_timestamp", "event timestamp")
+    keyed = with_event_time(keyed, "Timestamp", "event_timestamp")
     ts = F.col("event_timestamp")
     return keyed.select(
         "src_row",
@@ -250,7 +250,7 @@ def with_front(batch: DataFrame, previous_front: dt.datetime | None) -> DataFram
 
 
 def _event_times(readings: DataFrame) -> DataFrame:
-    return with_parsed_timestamp(readings, "Timestamp", "event_timestamp", "event timestamp").select("src_row", "event_timestamp")
+    return with_event_time(readings, "Timestamp", "event_timestamp").select("src_row", "event_timestamp")
 
 
 def _front_sink(spark: SparkSession, out_dir: str, transform):

@@ -66,10 +66,12 @@ def test_try_parse_timestamp_accepts_one_digit_hours_and_rejects_bare_times(spar
     assert got == [dt.datetime(2026, 2, 27, 7, 46, 40), dt.datetime(2026, 2, 27, 7, 46, 40), None, None, None, None]
 
 
-def test_parse_timestamp_fails_on_unreadable_text(spark):
-    df = one_column(spark, ["2026-02-27 07:46:40", "46:40.0"], "string")
-    with pytest.raises(PySparkException, match="unreadable"):
-        df.select(L.parse_timestamp("v")).collect()
+def test_event_times_have_one_format(spark):
+    df = one_column(spark, ["2026-02-27 07:46:40", None], "string")
+    assert [r.at for r in L.with_event_time(df, "v", "at").collect()] == [dt.datetime(2026, 2, 27, 7, 46, 40), None]
+    for text in ("46:40.0", "2026-3-1T7:00:00.5", "2026-03-01 7:00:00", "2026-03-01T07:00:00", "2026-13-01 00:00:00", "2026-03-01 07:00:00 "):
+        with pytest.raises(PySparkException, match="unreadable"):
+            L.with_event_time(one_column(spark, [text], "string"), "v", "at").collect()
 
 
 def test_day_name_hour_start_and_hour_ignore_session_zone(spark):

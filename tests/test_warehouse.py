@@ -1,5 +1,7 @@
 """Stage, verify, publish: reruns, failed constraints, restarts, views, layout and exports."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,16 +75,63 @@ def test_restart_after_a_stopped_run_rebuilds_both_tables(spark, scratch):
     assert_same(restart_same_db.dim(), reference_sql("build_dim_zones"), source)
 
 
-def test_fact_layout_prunes_by_day_and_returns_that_day(spark, scratch):
+def scanned(df):
+    """Rows that the scan of ``df`` gives to the rest of the plan, and the rows of the result."""
+    found = len(df.collect())
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value(), found
+
+
+def test_filters_skip_stored_facts(spark, scratch):
+    source = data_dir("sf0.01")
+    wh = Warehouse(spark, f"{scratch}/wh", database="lotwise_layout")
+    _, dim, facts = jobs.built(spark, source)
+    # 32 files for each of two days, as a busier warehouse has for every day.
+    facts = facts.withColumn("event_timestamp", F.expr("event_timestamp - make_dt_interval(datediff(event_timestamp, '2026-03-01') DIV 46 * 46)"))
+    facts = facts.withColumn("event_timestamp", F.expr("to_timestamp_ntz(concat('2026-03-0', 1 + id % 2, date_format(event_timestamp, ' HH:mm:ss')))"))
+    total = facts.count()
+    wh.stage_dim(dim, "one")
+    wh.stage_facts(facts, "one", total, total // 64)
+    wh.publish("one")
+    stored = wh.facts()
+    day = stored.where("event_timestamp >= timestamp_ntz'2026-03-02 00:00:00'")
+    for fraction, kept in (
+        (0.6, spark.table("lotwise_layout.fact_occupancy").where("event_date = DATE'2026-03-02'")),
+        (0.6, wh.facts_between(dt.date(2026, 3, 2), dt.date(2026, 3, 2))),
+        (0.6, stored.where("peak_hour_flag = 1")),
+        (0.7, stored.where("occupancy_status = 'Occupied'")),
+        (0.4, stored.where("zone_id = 3")),
+        (0.6, wh.facts_between(dt.datetime(2026, 3, 2, 7), dt.datetime(2026, 3, 2, 9, 59, 59))),
+        (0.2, stored.where("zone_id = 3 AND peak_hour_flag = 1 AND occupancy_status = 'Vacant' AND event_timestamp >= timestamp_ntz'2026-03-02 00:00:00'")),
+    ):
+        read, found = scanned(kept)
+        assert 0 < found <= read < fraction * total, (read, found, total)
+    assert wh.facts_between(dt.date(2026, 3, 2), dt.date(2026, 3, 2)).exceptAll(day).isEmpty()
+    morning = wh.facts_between(dt.datetime(2026, 3, 2, 7), dt.datetime(2026, 3, 2, 9, 59, 59))
+    assert morning.count() == day.where("hour(event_timestamp) BETWEEN 7 AND 9").count()
+
+
+def test_stored_facts_of_a_day_are_exactly_that_days(spark, scratch):
     source = data_dir("sf0.01")
     stored = jobs.clustered_fact_write(spark, source, root=f"{scratch}/wh")
     day = stored.where(F.to_date("event_timestamp") == F.lit("2026-04-01").cast("date"))
     partitioned = spark.table("lotwise.fact_occupancy").where(F.col("event_date") == F.lit("2026-04-01").cast("date"))
-    plan = partitioned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_date" in plan
     assert partitioned.count() == day.count() > 0
-    zone_plan = stored.where(F.col("zone_id") == 3)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(zone_id), EqualTo(zone_id,3)]" in zone_plan
+
+
+def test_a_load_without_readings_and_one_that_stops_leave_a_matching_pair(spark, scratch, monkeypatch):
+    inputs = read_inputs(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, f"{scratch}/wh", database="lotwise_pair")
+    wh.load(inputs)
+    before = rows(wh.dim(), "zone_id"), rows(wh.facts(), "id")
+    fewer = RawInputs(inputs.zones.where("src_row % 2 = 1"), inputs.sections, inputs.readings)
+    for step in ("stage_facts", "add_load", "switch"):
+        with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+            stopped.setattr(wh, step, lambda *_, **__: (_ for _ in ()).throw(InterruptedError()))
+            wh.load(fewer)
+        assert (rows(wh.dim(), "zone_id"), rows(wh.facts(), "id")) == before
+    result = wh.load(RawInputs(inputs.zones, inputs.sections, inputs.readings.limit(0)))
+    assert result.fact_rows == 0 and wh.facts().collect() == []
+    assert rows(wh.dim(), "zone_id") == before[0]
 
 
 def test_load_refuses_a_null_zone_name(spark, scratch):
