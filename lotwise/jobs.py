@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotwise import schemas
 from lotwise.plans import dashboard, quality, reports
@@ -36,7 +37,7 @@ from lotwise.plans.warehouse import (
     view_row_counts,
 )
 from lotwise.plans.warehouse import run_etl as _run_etl
-from lotwise.sources.csv import read_csv_export, read_deliveries, write_csv_export
+from lotwise.sources.csv import read_csv, read_csv_export, write_csv_export
 from lotwise.sources.storage import new_version_id, shared_root, stored
 from lotwise.sources.tables import RawInputs, read_inputs
 
@@ -271,14 +272,19 @@ def dashboard_snapshot(spark: SparkSession, source_dir: str, ttl: float = 60.0)
     return dashboard.DashboardSnapshot(build, ttl=ttl)
 
 
+def without_place(schema: T.StructType) -> T.StructType:
+    """What a delivered file holds: all columns but the row number."""
+    return T.StructType([f for f in schema if f.name != "src_row"])
+
+
 def etl_from_csv(
     spark: SparkSession, zones_csv: str, readings_csv: str, sections: DataFrame, root: str | None = None
 ) -> DataFrame:
     """Full load from delivered CSV folders without row numbers; the stored facts with their zone's name."""
     inputs = RawInputs(
-        zones=read_deliveries(spark, zones_csv, schemas.RAW_ZONES, "src_row"),
+        zones=read_csv(spark, zones_csv, without_place(schemas.RAW_ZONES), position="src_row"),
         sections=sections,
-        readings=read_deliveries(spark, readings_csv, schemas.RAW_READINGS, "src_row"),
+        readings=read_csv(spark, readings_csv, without_place(schemas.RAW_READINGS), position="src_row"),
     )
     warehouse = default_warehouse(spark, root)
     dim, facts = warehouse.snapshot(warehouse.load(inputs))
@@ -413,11 +419,6 @@ def export_processed(spark: SparkSession, source_dir: str, out_dir: str | None =
     return spark.createDataFrame(list(counts.items()), "export string, rows long")
 
 
-def export_warehouse(warehouse: Warehouse, out_dir: str) -> dict[str, int]:
-    """Write the four CSV exports of the published warehouse tables; returns data lines per export."""
-    return export_tables(warehouse.dim(), warehouse.facts(), out_dir)
-
-
 def export_tables(dim: DataFrame, facts: DataFrame, out_dir: str) -> dict[str, int]:
     """Write dimension, facts, zone report and hourly report as CSV exports; returns data lines per export."""
     ranges = partitions_for(facts.sparkSession, facts.count(), 5_000_000)
@@ -427,15 +428,11 @@ def export_tables(dim: DataFrame, facts: DataFrame, out_dir: str) -> dict[str, i
         "zone_occupancy_summary": (reports.zone_occupancy(facts, dim), True),
         "hourly_occupancy_trend": (reports.hourly_occupancy(facts), True),
     }
-    counts = {}
-    for name, (df, single) in outputs.items():
-        _, rows = write_csv_export(df, out_dir, name, single_file=single)
-        counts[name] = rows
-    return counts
+    return {name: write_csv_export(df, out_dir, name, single_file=single) for name, (df, single) in outputs.items()}
 
 
 def csv_roundtrip(facts: DataFrame, out_dir: str) -> DataFrame:
-    """Write facts as CSV (a new version of the export) and read them back with the fact schema."""
+    """Write facts as CSV and read them back with the fact schema."""
     write_csv_export(facts, out_dir, "fact_occupancy_processed")
     return read_csv_export(facts.sparkSession, out_dir, "fact_occupancy_processed", schemas.FACT_OCCUPANCY)
 

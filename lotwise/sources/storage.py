@@ -30,3 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_root(df.sparkSession)}/lotwise/steps/{name}-{new_version_id()}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def move(spark: SparkSession, path: str, target: str) -> bool:
+    """Move a file or folder within its file system; False if there is nothing at ``path``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, goal = hadoop.Path(path), hadoop.Path(target)
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(source):
+        return False
+    files.mkdirs(goal.getParent())
+    if not files.rename(source, goal):
+        raise OSError(f"cannot move {path} to {target}")
+    return True
