@@ -28,8 +28,8 @@ def test_number_rows_splits_crowded_ranges(spark):
     keys = list(range(1_000, 6_000)) + [10**12, 2 * 10**12, 3 * 10**12]
     df = keys_frame(spark, keys, 4)
     plan = plan_buckets(df, "pos", rows_per_bucket=500, min_rows_per_bucket=100)
-    assert plan.splits, "the crowded bucket should be split"
-    assert max(c for _, _, c, _ in plan.stats) <= 1_000
+    assert plan.edges, "the crowded range should be cut at its quantiles"
+    assert max(c for _, c, _ in plan.stats) <= 1_000
     got = [r["id"] for r in number_rows(df, "pos", rows_per_bucket=500, min_rows_per_bucket=100).orderBy("pos").collect()]
     assert got == list(range(1, len(keys) + 1))
 
@@ -94,3 +94,20 @@ def test_lookup_join_anti_and_semi(spark):
     assert semi.columns == ["id", "k"] and anti.columns == ["id", "k"]
     assert sorted(r.id for r in semi.collect()) == [i for i in range(400) if i % 4 in (0, 2)]
     assert sorted(r.id for r in anti.collect()) == [i for i in range(400) if i % 4 in (1, 3)]
+
+
+@pytest.mark.parametrize("keys", ["outliers", "clusters", "files"])
+def test_no_bucket_exceeds_twice_its_share(spark, keys):
+    positions = {
+        "outliers": [-(1 << 60), *range(5000), 1 << 61, (1 << 62) - 1],
+        "clusters": [n**5 for n in range(2500)] + [10**18 + n for n in range(2500)],
+        "files": [file * (1 << 33) + n for file, rows in ((0, 10), (1, 4000), (900, 990)) for n in range(rows)],
+    }[keys]
+    df = spark.createDataFrame([(p,) for p in positions], "pos long").repartition(5)
+    options = {"rows_per_bucket": 100, "min_rows_per_bucket": 10}
+    plan = plan_buckets(df, "pos", **options)
+    assert max(rows for _, rows, _ in plan.stats) <= 200 and sum(rows for _, rows, _ in plan.stats) == len(positions)
+    numbered = number_rows(df, "pos", **options).collect()
+    assert {r.id: r.pos for r in numbered} == dict(enumerate(sorted(positions), 1))
+    ordered = sorted(positions)
+    assert {r.pos: r.before for r in running_max_before(df, "pos", "pos", "before", **options).collect()} == dict(zip(ordered, [None, *ordered]))
