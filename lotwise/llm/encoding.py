@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache
 from pathlib import Path
 from struct import pack
 
@@ -12,27 +11,26 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.prefix_bpe import KnownPieces, from_ranks, pattern_for, read_ranks
+from lotwise.llm.prefix_bpe import KnownPieces, from_ranks, pattern_for
+from lotwise.llm.worker import kept
 
 #: Text that a Python worker gets at a time; the session's usual 64 MB take several times their size in each of its workers.
 BATCH_BYTES = 2 << 20
 
 
-@cache
 def known_pieces(content: bytes) -> KnownPieces:
     """The ids of pieces met before, as each Python worker keeps them."""
-    bpe = from_ranks(content)
 
-    def ids(piece: bytes, last: list[int]) -> bytes:
-        found = bpe.piece(piece, last)
-        return pack(f"<{len(found)}I", *found)
+    def make() -> KnownPieces:
+        bpe = from_ranks(content)
 
-    return KnownPieces(bpe, ids)
+        def ids(piece: bytes, last: list[int]) -> bytes:
+            found = bpe.piece(piece, last)
+            return pack(f"<{len(found)}I", *found)
 
+        return KnownPieces(bpe, ids)
 
-@cache
-def token_bytes(content: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(content).items()}
+    return kept(("ids", content), make)
 
 
 def encoded(texts: pd.Series, content: bytes) -> list[bytes]:
@@ -43,7 +41,7 @@ def encoded(texts: pd.Series, content: bytes) -> list[bytes]:
 
 
 def decoded(ids: Iterable[bytes | None], content: bytes) -> list[bytes]:
-    tokens = token_bytes(content)
+    tokens = known_pieces(content).bpe.tokens
     return [b"".join(map(tokens.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in ids]
 
 

@@ -109,13 +109,14 @@ def without_repeated_lines(documents: DataFrame, key: str, text: str, removed: s
 
     The line that stays is in the document with the smallest key. Lines without a letter or digit
     always stay. Every row stays, with all its columns and the number of lines removed; a text may
-    end up empty, and a null text stays null. Rows that share a key lose the same places. Lines are told
+    end up empty, and a null text stays null. Rows that share both key and text are one document. Lines are told
     apart by 64-bit hashes: among a billion lines, the odds that any two are mixed up are one to forty.
     """
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    document = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text"))
+    rows = documents.select(document.alias("key"), F.col(text).alias("text"))
     owner, dropped = unused(documents, "_owner"), unused(documents, "_dropped")
     places = small(saved(repeated_lines(rows).toDF(owner, dropped)), dropped)
-    joined = documents.join(places, F.col(key).eqNullSafe(F.col(owner)), "left")
+    joined = documents.join(places, document.eqNullSafe(F.col(owner)), "left")
     left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(dropped, i))
     count = F.when(F.col(dropped).isNull(), 0).otherwise(F.size(dropped))
     shown = F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.worker import release
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Longer words are scored in parts of this length, so that probabilities stay within doubles.
 LONGEST_WORD = 40
@@ -131,7 +133,9 @@ def trained(documents: DataFrame, text: str, language: str, order: str, ranks_fi
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = Counter((name, w[:LONGEST_WORD]) for name, t in zip(batch["language"], batch["text"]) for w in words_of(t))
+            counts = Counter(
+                (name, w[i : i + LONGEST_WORD]) for name, t in zip(batch["language"], batch["text"]) for w in words_of(t) for i in range(0, len(w), LONGEST_WORD)
+            )
             yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["language", "word", "n"])
 
     counted = chosen.mapInPandas(count, "language string, word string, n long").groupBy("language", "word").agg(F.sum("n").alias("n"))
@@ -143,6 +147,7 @@ def trained(documents: DataFrame, text: str, language: str, order: str, ranks_fi
         sent = documents.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+            release()
             for batch in batches:
                 names = pd.get_dummies(pd.Categorical(batch["language"], languages)).to_numpy(float)
                 times = sent.value.expected(list(zip(batch["word"], names * batch[["n"]].to_numpy())))
@@ -151,6 +156,7 @@ def trained(documents: DataFrame, text: str, language: str, order: str, ranks_fi
 
         sums = [F.sum(F.col("times")[i]).alias(str(i)) for i in range(len(languages))]
         rows = np.array(counts.mapInPandas(expect, "piece int, times array<double>").groupBy("piece").agg(*sums).collect())
+        sent.destroy()
         times = np.full_like(model.shares, 0.0)
         if len(rows):
             times[rows[:, 0].astype(int)] = rows[:, 1:]
@@ -169,6 +175,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> Callable[..., Column
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def name(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release()
         model = sent.value
         places: dict[str, int] = {}
         scores = np.zeros((KNOWN_WORDS + WORDS_AT_ONCE, len(model.languages)))

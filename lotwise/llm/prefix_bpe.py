@@ -22,7 +22,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A match depends on no character this far behind its start and two behind its end.
 REACH = 3
 #: Results that a worker remembers for each kind of question, and characters of the encoded pieces that it knows.
-REMEMBERED, KNOWN_CHARACTERS = 300_000, 5_000_000
+REMEMBERED, KNOWN_CHARACTERS = 150_000, 2_000_000
 #: Stands for the token before the first one.
 NONE = 0x7FFFFFFF
 FAR_CHARACTERS = re.compile("[\U00010000-\U0010ffff]")

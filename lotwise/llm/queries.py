@@ -45,15 +45,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards of equal row counts, each with the corpus's mixture of sources."""
     documents = table(spark, folder, "documents")
-    facts = documents.select(
-        F.col("doc_id").alias("id"),
-        F.coalesce(F.octet_length("text") + 1, F.lit(1)).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    placed = sharding.interleaved_shards(documents, 8, "doc_id", "source")
-    return placed.join(facts, placed["doc_id"] == facts["id"]).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
-    )
+    facts = {
+        "size": F.coalesce(F.octet_length("text") + 1, F.lit(1)).cast("long"),
+        "text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary")),
+    }
+    placed = sharding.interleaved_shards(documents, 8, "doc_id", "source", facts=facts)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,9 +104,12 @@ def trusted_likeness(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text with its private numbers, dates and addresses replaced by pseudonyms."""
-    key = os.environ.get("PSEUDONYM_KEY", "no secret: set PSEUDONYM_KEY")
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document's text with its private numbers, dates and addresses replaced by pseudonyms.
+
+    Who knows the ``key`` can undo them, so there is no default: it is given here or in PSEUDONYM_KEY.
+    """
+    key = key or os.environ["PSEUDONYM_KEY"]
     masked = table(spark, folder, "documents").select("doc_id", pseudonyms.pseudonymised("text", key).alias("found"))
     return masked.select("doc_id", "found.text", "found.replaced")
 

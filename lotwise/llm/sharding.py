@@ -26,8 +26,8 @@ def ranked(rows: DataFrame, group: list[str], share: Column, order: list[str], b
     return joined.drop("_share", "_range", "_place")
 
 
-def interleaved_shards(documents: DataFrame, shards: int, key: str, source: str, seed: int = 0) -> DataFrame:
-    """(key, source, shard, slot) for every row: shards from 0, and slots from 0 without gaps in each.
+def interleaved_shards(documents: DataFrame, shards: int, key: str, source: str, seed: int = 0, facts: dict[str, Column] | None = None) -> DataFrame:
+    """(key, source, shard, slot, and the columns ``facts``) for every row: shards from 0, and slots from 0 without gaps in each.
 
     Rows are shuffled by a seeded hash of ``key`` within their source. A row's rank there, as a
     fraction of the source's rows, is its position in the mixture, so any stretch of the sorted
@@ -35,9 +35,10 @@ def interleaved_shards(documents: DataFrame, shards: int, key: str, source: str,
     differ by one at most, and so do, for each source, their shares of it up to rounding.
 
     Rows with a null source are a source of their own. Rows that share a key are placed one by one.
-    An empty table gives an empty one. Only the two columns named are read and moved.
+    An empty table gives an empty one. Only the columns named are read and moved.
     """
-    rows = documents.select(F.col(key).alias("_key"), F.col(source).alias("_source"))
+    facts = facts or {}
+    rows = documents.select(F.col(key).alias("_key"), F.col(source).alias("_source"), *(fact.alias(name) for name, fact in facts.items()))
     total = rows.count()
     buckets = max(256, total // ROWS_PER_BUCKET)
     shuffled = (F.xxhash64(F.lit(seed), "_key").bitwiseAND((1 << 52) - 1)) / F.lit(float(1 << 52))
@@ -49,5 +50,5 @@ def interleaved_shards(documents: DataFrame, shards: int, key: str, source: str,
     shard = F.floor(F.col("rank") * shards / F.lit(max(total, 1)))
     first = F.ceil(shard * F.lit(total) / shards)
     return mixed.select(
-        F.col("_key").alias(key), F.col("_source").alias(source), shard.cast("int").alias("shard"), (F.col("rank") - first).alias("slot")
+        F.col("_key").alias(key), F.col("_source").alias(source), shard.cast("int").alias("shard"), (F.col("rank") - first).alias("slot"), *facts
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -13,14 +12,18 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.encoding import in_small_batches
 from lotwise.llm.prefix_bpe import KnownPieces, PrefixBpe, from_json, pattern_for
+from lotwise.llm.worker import kept
 
 
-@cache
 def vocabulary(content: bytes) -> tuple[re.Pattern[str], KnownPieces]:
     """The vocabulary's special strings, and the counts of pieces met before, as each worker keeps them."""
-    bpe, special = from_json(content)
-    strings = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
-    return strings, KnownPieces(bpe, lambda piece, last: bpe.prefix_counts(piece, last)[-1])
+
+    def make() -> tuple[re.Pattern[str], KnownPieces]:
+        bpe, special = from_json(content)
+        strings = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
+        return strings, KnownPieces(bpe, lambda piece, last: bpe.prefix_counts(piece, last)[-1])
+
+    return kept(("counts", content), make)
 
 
 def token_count(vocabulary_file: str) -> Callable[..., Column]:

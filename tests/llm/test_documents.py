@@ -83,6 +83,13 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert fuzzy_lines.without_repeated_lines(table(spark, []), "doc_id", "text").collect() == []
 
 
+def test_documents_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "head\nfoo line"), (1, "top\nunique text"), (2, "foo line"), (None, "nobody\nfoo line"), (None, "alone")]
+    found = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    lines = [line for r in found for line in r.text.split("\n") if line]
+    assert sorted(lines) == ["alone", "foo line", "head", "nobody", "top", "unique text"] and len(found) == 5
+
+
 def test_lines_are_compared_to_their_last_character(spark):
     draw = random.Random(9)
     digits = "".join(draw.choices("0123456789abcdef", k=80))
