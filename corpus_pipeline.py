@@ -34,10 +34,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
+    """One document of each group of near copies: that with the smallest id. Documents without an id all stay."""
     found = simhash.near_duplicates(docs, "doc_id", "text")
     kept = saved(found.where("doc_id = component").select("doc_id").distinct())
-    return docs.join(small(kept), "doc_id", "left_semi").select(*docs.columns)
+    named = docs.join(small(kept), "doc_id", "left_semi").select(*docs.columns)
+    return named.union(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
