@@ -22,9 +22,6 @@ PEAK_HOURS = (7, 8, 9, 17, 18, 19)
 PEAK_LABEL = "Peak hours"
 OFF_PEAK_LABEL = "Off-peak"
 
-# Text layout of sensor event times (no time zone).
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 # Declared maximum text lengths of the warehouse columns.
 TEXT_LIMITS = (
     ("dim_zones.zone_name", "zone_name", 100),

@@ -85,18 +85,6 @@ REPAIR_COLUMNS = tuple(f.name for f in REPAIR.fields)
 RAW_READING_COLUMNS = tuple(f.name for f in RAW_READINGS.fields)
 RAW_ZONE_COLUMNS = tuple(f.name for f in RAW_ZONES.fields)
 
-# Source column -> warehouse column of the fact table.
-FACT_RENAMES = (
-    ("Timestamp", "event_timestamp"),
-    ("Parking_Spot_ID", "spot_id"),
-    ("Occupancy_Status", "occupancy_status"),
-    ("Vehicle_Type", "vehicle_type"),
-    ("Payment_Amount", "payment_amount"),
-    ("Parking_Duration", "parking_duration_mins"),
-    ("Weather_Temperature", "weather_temp"),
-    ("Nearby_Traffic_Level", "traffic_level"),
-)
-
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as SQL DDL text."""
