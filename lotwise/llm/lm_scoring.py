@@ -2,132 +2,193 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Tokens are characters in lower case: the most frequent SYMBOLS - 2, one for all others, and the text's start.
-SYMBOLS, ORDER = 48, 4
-OTHER, START = SYMBOLS - 2, SYMBOLS - 1
-#: Weight of a shorter context, in occurrences, when a longer one is estimated.
-PRIOR = 5.0
-#: Characters that are worked on at a time.
+from lotwise.llm.saved import saved
+from lotwise.llm.worker import release
+
+#: Characters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff"
+#: A token is a word, a character of an unspaced script, or any other sign but white space.
+TOKEN = re.compile(rf"[^\W{UNSPACED}]+|\S")
+#: A pair of tokens is common if it makes up at least one in so many pairs of the corpus, so there are at most this many.
+COMMON = 1_000_000
+#: Tokens that are worked on at a time.
 BLOCK = 1_000_000
 
 
-def characters(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(code points, row number of each) of some texts in lower case, a block at a time.
+def token_lists(text: str | None) -> Iterator[list[str]]:
+    """The tokens of a text in lower case, at most BLOCK characters or tokens at a time."""
+    text = (text or "").lower()
+    if len(text) <= BLOCK:
+        yield TOKEN.findall(text)
+        return
+    found = (m.group() for m in TOKEN.finditer(text))
+    while part := list(islice(found, BLOCK)):
+        yield part
+
+
+def hashed(tokens: list[str]) -> np.ndarray:
+    numbers, distinct = pd.factorize(np.array(tokens, object))
+    return pd.util.hash_array(distinct, categorize=False).view(np.int64)[numbers]
+
+
+def pairs(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, token before, token) for every token of some texts, a block at a time; a text begins after an empty token."""
+    tokens, rows, starts = [], [], []
+
+    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, follows = hashed(tokens), np.ones(len(tokens), bool)
+        follows[starts] = False
+        at = np.flatnonzero(follows)
+        sizes = np.diff([*starts, len(tokens)])
+        return np.repeat(rows, sizes)[at], hashes[at - 1], hashes[at]
 
-    A block holds whole texts or a part of a long one; parts of a text overlap by a context's length.
-    """
-    parts, rows, size = [], [], 0
     for row, text in enumerate(texts):
-        points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
-        for n in range(0, len(points), BLOCK):
-            part = np.concatenate([np.full(ORDER - 1, 0xFFFFFFFF, "<u4") if not n else points[n - ORDER + 1 : n], points[n : n + BLOCK]])
-            parts.append(part)
-            rows.append(np.full(len(part), row))
-            size += len(part)
-            if size > BLOCK:
-                yield np.concatenate(parts), np.concatenate(rows)
-                parts, rows, size = [], [], 0
-    if parts:
-        yield np.concatenate(parts), np.concatenate(rows)
-
-
-def ngrams(points: np.ndarray, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(n-gram number, row) for each character with its context, which never crosses a text's bounds.
-
-    ``symbols``: the symbol of every code point below its length.
-    """
-    tokens = np.where(points < len(symbols), symbols[np.minimum(points, len(symbols) - 1)], OTHER)
-    tokens[points == 0xFFFFFFFF] = START
-    codes = tokens[: 1 - ORDER].astype(np.int64)
-    for n in range(1, ORDER):
-        codes = codes * SYMBOLS + tokens[n : len(tokens) - ORDER + 1 + n]
-    ends = slice(ORDER - 1, None)
-    inside = (rows[: 1 - ORDER] == rows[ends]) & (tokens[ends] != START)
-    return codes[inside], rows[ends][inside]
+        before = ""
+        for part in token_lists(text):
+            if part:
+                starts.append(len(tokens))
+                rows.append(row)
+                tokens += [before, *part]
+                before = part[-1]
+            if len(tokens) > BLOCK:
+                yield block()
+                tokens, rows, starts = [], [], []
+    if tokens:
+        yield block()
 
 
-@dataclass(frozen=True)
-class Losses:
-    """For every n-gram, the nats that its last character costs after the others, under both models."""
+def pair_number(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """One hash for each pair; ``pair_column`` gives the same one."""
+    return (before << 1) ^ token
+
+
+def pair_column(before: str, token: str) -> Column:
+    return F.shiftleft(before, 1).bitwiseXOR(F.col(token))
 
-    symbols: np.ndarray
-    target: np.ndarray
-    background: np.ndarray
 
+def counted_pairs(texts: DataFrame) -> DataFrame:
+    """(before, token, target, background): how often each pair stands in trusted texts, and in all."""
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """-log p of the last symbol of each n-gram: every context is smoothed towards the next shorter one."""
-    share = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, *[SYMBOLS] * order).sum(axis=0)
-        share = (seen + PRIOR * share) / (seen.sum(axis=-1, keepdims=True) + PRIOR)
-    return -np.log(share).astype(np.float32).reshape(-1)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
+        for batch in batches:
+            trusted = batch["trusted"].to_numpy(bool)
+            for row, before, token in pairs(batch["text"]):
+                _, first, which = np.unique(pair_number(before, token), return_index=True, return_inverse=True)
+                target = np.bincount(which, trusted[row], len(first)).astype(np.int64)
+                yield pd.DataFrame({"before": before[first], "token": token[first], "target": target, "background": np.bincount(which)})
+
+    found = texts.mapInPandas(count, "before long, token long, target long, background long")
+    return found.groupBy("before", "token").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def counts_by(counted: DataFrame, *keys: str) -> DataFrame:
+    """For both models, the occurrences (``_n``) of each key and the different rows of ``counted`` behind them (``_kinds``)."""
+    sums = [(F.sum(m).alias(f"{m}_n"), F.count_if(F.col(m) > 0).alias(f"{m}_kinds")) for m in ("target", "background")]
+    return counted.groupBy(*keys).agg(*(c for both in sums for c in both))
 
 
-def trained(documents: DataFrame, text: str, trusted: str) -> Losses:
-    """Models of the whole corpus and of its trusted documents, with the same symbols, order and smoothing.
+def losses(counted: DataFrame) -> DataFrame:
+    """(pair, n, target, background): the nats that each pair's token costs after the one before, under both models.
 
-    Every character of every document counts. ``trusted`` is a boolean column. Each task sends one row for
-    each n-gram that it has seen, so the gathering grows with the corpus, while the models have
-    at most SYMBOLS ** ORDER numbers.
+    Both models have the same vocabulary, all tokens of the corpus, and the same smoothing: what a context has not
+    shown yet gets as much weight as the context has different followers, and is shared out by the
+    tokens' own frequencies; what those leave goes to all tokens of the vocabulary alike.
     """
+    tokens = saved(counted.groupBy("token").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
+    total = counts_by(tokens).first()
+    after = counts_by(counted, "before")
+    shares, costs = [], []
+    for model in ("target", "background"):
+        n, kinds = total[f"{model}_n"] or 0, total[f"{model}_kinds"]
+        # A model without any text takes all tokens for equally likely.
+        even = 1 / max(total["background_kinds"], 1)
+        shares.append(((F.col(model) + kinds * even) / (n + kinds) if n else F.lit(even)).alias(f"{model}_share"))
+        seen, different = F.coalesce(f"{model}_n", F.lit(0)), F.coalesce(f"{model}_kinds", F.lit(0))
+        likely = (F.col(model) + different * F.col(f"{model}_share")) / (seen + different)
+        costs.append((-F.log(F.when(seen > 0, likely).otherwise(F.col(f"{model}_share")))).cast("float").alias(model))
+    known = counted.join(tokens.select("token", *shares), "token").join(after, "before")
+    return known.select(pair_column("before", "token").alias("pair"), F.col("background").alias("n"), *costs)
 
-    def points_seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(0x110000, np.int64)
-        for batch in batches:
-            for points, _ in characters(batch["text"]):
-                seen += np.bincount(points[points != 0xFFFFFFFF], minlength=len(seen))
-        found = np.flatnonzero(seen)
-        yield pd.DataFrame({"point": found, "n": seen[found]})
-
-    texts = documents.select(F.col(text).alias("text"), F.coalesce(F.col(trusted), F.lit(False)).alias("trusted"))
-    common = texts.select("text").mapInPandas(points_seen, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-    frequent = [row[0] for row in common.orderBy(F.desc("n"), "point").limit(OTHER).collect()]
-    symbols = np.full(max(frequent, default=0) + 1, OTHER)
-    symbols[frequent] = np.arange(len(frequent))
-
-    def ngrams_seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros((2, SYMBOLS**ORDER), np.int64)
-        for batch in batches:
-            of_trusted = batch["trusted"].to_numpy(bool)
-            for block in characters(batch["text"]):
-                codes, rows = ngrams(*block, symbols)
-                seen[1] += np.bincount(codes, minlength=seen.shape[1])
-                seen[0] += np.bincount(codes[of_trusted[rows]], minlength=seen.shape[1])
-        found = np.flatnonzero(seen[1])
-        yield pd.DataFrame({"ngram": found, "target": seen[0, found], "background": seen[1, found]})
 
-    counted = texts.mapInPandas(ngrams_seen, "ngram int, target long, background long").groupBy("ngram")
-    summed = counted.agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
-    counts = np.zeros((2, SYMBOLS**ORDER))
-    counts[:, summed["ngram"].to_numpy(np.int64)] = summed[["target", "background"]].to_numpy(float).T
-    return Losses(symbols, *map(losses, counts))
+@dataclass(frozen=True)
+class CommonPairs:
+    """The losses of the pairs that make up most of a corpus, by ascending pair."""
+
+    pair: np.ndarray
+    target: np.ndarray
+    background: np.ndarray
 
 
-def score(documents: DataFrame, models: Losses) -> Callable[..., Column]:
-    """A function of a text column that gives its tokens, and its mean loss per token under both models.
+def common_pairs(costs: DataFrame) -> CommonPairs:
+    total = costs.agg(F.sum("n")).first()[0] or 0
+    found = costs.where(F.col("n") * COMMON >= total).select("pair", "target", "background").toArrow()
+    columns = [found[name].to_numpy() for name in ("pair", "target", "background")]
+    order = np.argsort(columns[0])
+    return CommonPairs(*(c[order] for c in columns))
 
-    A null or empty text has no tokens and no losses.
+
+def summed_up(texts: DataFrame, common: CommonPairs) -> DataFrame:
+    """(key, tokens, target, background, rare) for every text: the sums over its common pairs, and its other pairs."""
+    sent = texts.sparkSession.sparkContext.broadcast(common)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
+        known = sent.value
+        for batch in batches:
+            sums, rare = np.zeros((3, len(batch))), [[] for _ in range(len(batch))]
+            for row, before, token in pairs(batch["text"]):
+                pair = pair_number(before, token)
+                at = np.minimum(np.searchsorted(known.pair, pair), max(len(known.pair) - 1, 0))
+                hit = known.pair[at] == pair if len(known.pair) else np.zeros(len(pair), bool)
+                sums[0] += np.bincount(row, minlength=len(batch))
+                for n, weights in enumerate((known.target, known.background), 1):
+                    sums[n] += np.bincount(row[hit], weights[at[hit]], len(batch))
+                others, owners = pair[~hit], row[~hit]
+                cuts = np.flatnonzero(np.diff(owners)) + 1
+                for part, owner in zip(np.split(others, cuts), owners[np.concatenate([[0], cuts])] if len(owners) else []):
+                    rare[owner].append(part)
+            joined = [np.concatenate(parts) if parts else np.empty(0, np.int64) for parts in rare]
+            yield pd.DataFrame({"key": batch["key"], "tokens": sums[0].astype(np.int64), "target": sums[1], "background": sums[2], "rare": joined})
+
+    return texts.mapInPandas(add, "key long, tokens long, target double, background double, rare array<long>")
+
+
+def likeness(documents: DataFrame, text: str, trusted: str) -> DataFrame:
+    """``documents`` with ``n_tokens``, and the mean loss per token under a model of the trusted documents and of all.
+
+    ``trusted`` is a boolean column; null is false. The lower ``target_loss`` is against ``background_loss``, the more a text
+    reads like the trusted ones. Every token of every document counts in the models, which are tables that grow
+    with the corpus. A null text, or one of white space alone, has no tokens and null losses. Every row stays with
+    all its columns; columns of these three names are replaced. Rows with equal texts have equal losses.
+
+    Pairs of tokens that are common have their losses sent to all tasks; they are at most COMMON. Only the
+    others are joined with the table of losses, so no frequent pair ever gathers its rows in one place.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(models)
-
-    def mean_losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        models = sent.value
-        for texts in batches:
-            sums = np.zeros((3, len(texts)))
-            for block in characters(texts):
-                codes, rows = ngrams(*block, models.symbols)
-                for n, weights in enumerate((None, models.target[codes], models.background[codes])):
-                    sums[n] += np.bincount(rows, weights, len(texts))
-            tokens, means = sums[0], np.where(sums[0], sums[1:] / np.maximum(sums[0], 1), np.nan)
-            yield pd.DataFrame({"n_tokens": tokens.astype(np.int64), "target_loss": means[0], "background_loss": means[1]})
-
-    return F.pandas_udf(mean_losses, "n_tokens long, target_loss double, background_loss double")
+    key = F.xxhash64(text)
+    texts = documents.select(key.alias("key"), F.col(text).alias("text"), F.coalesce(F.col(trusted), F.lit(False)).alias("trusted"))
+    costs = saved(losses(saved(counted_pairs(texts))))
+    parts = saved(summed_up(texts.select("key", "text"), common_pairs(costs)))
+    rare = parts.select("key", F.explode("rare").alias("pair")).join(costs, "pair")
+    rows = parts.select("key", F.lit(1).alias("copies"), "tokens", "target", "background").union(
+        rare.select("key", F.lit(0), F.lit(0), F.col("target").cast("double"), F.col("background").cast("double"))
+    )
+    sums = rows.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("copies", "tokens", "target", "background")))
+    found = sums.select(
+        F.col("key").alias("_text_key"),
+        F.expr("tokens div copies").alias("n_tokens"),
+        F.expr("target / nullif(tokens, 0)").alias("target_loss"),
+        F.expr("background / nullif(tokens, 0)").alias("background_loss"),
+    )
+    plain = documents.drop("n_tokens", "target_loss", "background_loss")
+    return plain.join(found, key == F.col("_text_key")).drop("_text_key")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import decontamination, encoding, fuzzy_lines, language, lm_scoring, near_vectors, pseudonyms, sharding, simhash, token_counts
+from lotwise.llm.saved import saved
 
 #: Texts of more tokens than this don't fit the model's context.
 CONTEXT_TOKENS = 1024
@@ -97,11 +98,11 @@ def trusted_likeness(spark: SparkSession, folder: str) -> DataFrame:
 
     The lower the difference, the more a document reads like the good ones.
     """
-    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    models = lm_scoring.trained(documents.select("doc_id", "text").join(good, "doc_id", "left"), "text", "good")
-    scored = documents.select("doc_id", lm_scoring.score(documents, models)("text").alias("found")).select("doc_id", "found.*")
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    documents, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    good = saved(labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct())
+    scored = lm_scoring.likeness(documents.join(good, "doc_id", "left"), "text", "good")
+    difference = F.col("target_loss") - F.col("background_loss")
+    return scored.select("doc_id", "n_tokens", "target_loss", "background_loss", difference.alias("difference"))
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 import random
 import re
+from collections import Counter
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,13 +159,46 @@ def test_all_segmentations_are_summed():
     assert language.np.exp(model.scores(["ab"]))[0, 0] == pytest.approx(0.5 * 0.3 + 0.2)
 
 
-def test_texts_like_the_trusted_ones_score_lower(spark):
-    texts = ["good words here " * 50] * 5 + ["zzz qqq xxx " * 50] * 5 + ["", None]
-    rows = table(spark, texts).withColumn("trusted", F.col("doc_id") < 3)
-    scored = rows.select("doc_id", lm_scoring.score(rows, lm_scoring.trained(rows, "text", "trusted"))("text").alias("s")).collect()
-    gap = {r.doc_id: r.s.target_loss - r.s.background_loss if r.s.n_tokens else None for r in scored}
-    assert gap[4] < 0 < gap[5] and gap[10] is gap[11] is None
-    assert scored[0].s.n_tokens == len(texts[0])
+def brute_force_losses(texts, trusted):
+    """Mean losses of every text by plain dictionaries of pair counts."""
+    split = [re.findall(r"[^\W\u3040-\u9fff]+|\S", (t or "").lower()) for t in texts]
+    vocabulary = {w for words in split for w in words}
+    means = []
+    for chosen in (trusted, [True] * len(texts)):
+        after, single = {}, Counter()
+        for words, use in zip(split, chosen):
+            for before, word in zip(["", *words], words) if use else []:
+                after.setdefault(before, Counter())[word] += 1
+                single[word] += 1
+        share = lambda w: (single[w] + len(single) / len(vocabulary)) / (single.total() + len(single)) if single else 1 / len(vocabulary)
+        loss = lambda b, w: -log((after[b][w] + len(after[b]) * share(w)) / (after[b].total() + len(after[b])) if b in after else share(w))
+        means.append([sum(map(loss, ["", *words], words)) / len(words) if words else None for words in split])
+    return list(zip(map(len, split), *means))
+
+
+@pytest.mark.parametrize("common, block", [(1_000_000, 1_000_000), (20, 7), (0, 50)])
+@pytest.mark.parametrize("some_trusted", [True, False])
+def test_losses_equal_a_brute_force_model(spark, monkeypatch, common, block, some_trusted):
+    monkeypatch.setattr(lm_scoring, "COMMON", common)
+    monkeypatch.setattr(lm_scoring, "BLOCK", block)
+    draw = random.Random(11)
+    texts = [" ".join(draw.choices(["the", "The", "cat", "sat,", "дом", "был", "猫が好き", "x1"], k=draw.randint(1, 60))) for _ in range(30)]
+    texts += [None, "", " \n", "once", texts[0], texts[0], "the " * 500]
+    trusted = [some_trusted and n % 3 == 0 for n in range(len(texts))]
+    rows = table(spark, texts).withColumn("trusted", F.when((F.col("doc_id") % 3 == 0) & F.lit(some_trusted), True))
+    scored = lm_scoring.likeness(rows, "text", "trusted").orderBy("doc_id").collect()
+    assert len(scored) == len(texts)
+    for row, expected in zip(scored, brute_force_losses(texts, trusted)):
+        found = (row.n_tokens, row.target_loss, row.background_loss)
+        assert found == (expected if not row.n_tokens else pytest.approx(expected, rel=1e-5))
+    assert lm_scoring.likeness(rows.where("false"), "text", "trusted").collect() == []
+
+
+def test_texts_in_any_script_score_by_their_content(spark):
+    texts = ["good words here " * 50] * 5 + ["дом был пуст " * 9] * 2 + ["ъъъ ъъъ ъъъ " * 9, "zzz qqq xxx " * 50]
+    rows = table(spark, texts).withColumn("trusted", F.col("doc_id").isin(0, 5))
+    gap = {r.doc_id: r.target_loss - r.background_loss for r in lm_scoring.likeness(rows, "text", "trusted").collect()}
+    assert max(gap[4], gap[6]) < 0.1 and min(gap[7], gap[8]) > 1
 
 
 def test_links_between_vectors_equal_all_cosines(spark, monkeypatch):
