@@ -2,144 +2,115 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.saved import saved
 from lotwise.llm.worker import release
 
-#: Characters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
-UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff"
-#: A token is a word, a character of an unspaced script, or any other sign but white space.
-TOKEN = re.compile(rf"[^\W{UNSPACED}]+|\S")
-#: A pair of tokens is common if it makes up at least one in so many pairs of the corpus, so there are at most this many.
+#: A token is any character in lower case. It is judged after the ORDER - 1 before it, which fill one number.
+ORDER, BITS = 4, 21
+#: Stands before a text's first character.
+START = (1 << BITS) - 1
+#: An n-gram is common if it makes up at least one in so many of the corpus, so there are at most this many.
 COMMON = 1_000_000
-#: Tokens that are worked on at a time.
+#: Characters that are worked on at a time.
 BLOCK = 1_000_000
 
 
-def token_lists(text: str | None) -> Iterator[list[str]]:
-    """The tokens of a text in lower case, at most BLOCK characters or tokens at a time."""
-    text = (text or "").lower()
-    if len(text) <= BLOCK:
-        yield TOKEN.findall(text)
-        return
-    found = (m.group() for m in TOKEN.finditer(text))
-    while part := list(islice(found, BLOCK)):
-        yield part
-
-
-def hashed(tokens: list[str]) -> np.ndarray:
-    numbers, distinct = pd.factorize(np.array(tokens, object))
-    return pd.util.hash_array(distinct, categorize=False).view(np.int64)[numbers]
-
-
-def pairs(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, token before, token) for every token of some texts, a block at a time; a text begins after an empty token."""
-    tokens, rows, starts = [], [], []
-
-    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, follows = hashed(tokens), np.ones(len(tokens), bool)
-        follows[starts] = False
-        at = np.flatnonzero(follows)
-        sizes = np.diff([*starts, len(tokens)])
-        return np.repeat(rows, sizes)[at], hashes[at - 1], hashes[at]
+def characters(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(characters, row number of each) of some texts, a block at a time.
 
+    A block holds whole texts or a part of a long one. ORDER - 1 more characters stand before each: starts, or the end of the part before.
+    """
+    parts, rows, size = [], [], 0
     for row, text in enumerate(texts):
-        before = ""
-        for part in token_lists(text):
-            if part:
-                starts.append(len(tokens))
-                rows.append(row)
-                tokens += [before, *part]
-                before = part[-1]
-            if len(tokens) > BLOCK:
-                yield block()
-                tokens, rows, starts = [], [], []
-    if tokens:
-        yield block()
-
-
-def pair_number(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """One hash for each pair; ``pair_column`` gives the same one."""
-    return (before << 1) ^ token
-
-
-def pair_column(before: str, token: str) -> Column:
-    return F.shiftleft(before, 1).bitwiseXOR(F.col(token))
-
-
-def counted_pairs(texts: DataFrame) -> DataFrame:
-    """(before, token, target, background): how often each pair stands in trusted texts, and in all."""
+        points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
+        for n in range(0, len(points), BLOCK):
+            before = np.concatenate([np.full(ORDER - 1, START, "<u4"), points[max(n - ORDER + 1, 0) : n]])[1 - ORDER :]
+            parts += [before, points[n : n + BLOCK]]
+            rows.append((row, len(parts[-1])))
+            size += len(parts[-1])
+            if size >= BLOCK:
+                yield np.concatenate(parts), np.repeat(*np.transpose(rows))
+                parts, rows, size = [], [], 0
+    if parts:
+        yield np.concatenate(parts), np.repeat(*np.transpose(rows))
+
+
+def ngrams(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, hash, characters before, character) for every character of some texts, a block at a time."""
+    for points, row in characters(texts):
+        wide = points.astype(np.int64)
+        before = sum(wide[n : len(wide) - ORDER + 1 + n] << BITS * (ORDER - 2 - n) for n in range(ORDER - 1))
+        token = wide[ORDER - 1 :]
+        # Between two texts, windows end on the starts of the next one.
+        ends = np.cumsum(np.unique(row, return_counts=True)[1])[:-1]
+        gaps = (ends + (ORDER - 1) * np.arange(len(ends)))[:, None] + np.arange(ORDER - 1)
+        before, token = np.delete(before, gaps.ravel()), np.delete(token, gaps.ravel())
+        mixed = (before * 0x9E3779B97F4A7C1 + token) * 0x2545F4914F6CDD1D
+        yield row, mixed ^ (mixed >> 29), before, token
+
+
+def counted_ngrams(texts: DataFrame) -> DataFrame:
+    """(ngram, before, token, target, background): how often each n-gram stands in trusted texts, and in all."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         release()
         for batch in batches:
             trusted = batch["trusted"].to_numpy(bool)
-            for row, before, token in pairs(batch["text"]):
-                _, first, which = np.unique(pair_number(before, token), return_index=True, return_inverse=True)
-                target = np.bincount(which, trusted[row], len(first)).astype(np.int64)
-                yield pd.DataFrame({"before": before[first], "token": token[first], "target": target, "background": np.bincount(which)})
+            for row, ngram, before, token in ngrams(batch["text"]):
+                which, distinct = pd.factorize(ngram)
+                some = np.empty(len(distinct), np.int64)
+                some[which] = np.arange(len(which))
+                target = np.bincount(which, trusted[row]).astype(np.int64)
+                yield pd.DataFrame({"ngram": distinct, "before": before[some], "token": token[some], "target": target, "background": np.bincount(which)})
 
-    found = texts.mapInPandas(count, "before long, token long, target long, background long")
-    return found.groupBy("before", "token").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    found = texts.mapInPandas(count, "ngram long, before long, token long, target long, background long")
+    return found.groupBy("ngram", "before", "token").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
-def counts_by(counted: DataFrame, *keys: str) -> DataFrame:
-    """For both models, the occurrences (``_n``) of each key and the different rows of ``counted`` behind them (``_kinds``)."""
-    sums = [(F.sum(m).alias(f"{m}_n"), F.count_if(F.col(m) > 0).alias(f"{m}_kinds")) for m in ("target", "background")]
-    return counted.groupBy(*keys).agg(*(c for both in sums for c in both))
+def with_shares(counted: DataFrame, order: int) -> DataFrame:
+    """(before, token, target_share, background_share): how likely each token is after the ``order`` - 1 characters before.
+
+    Both models have the same vocabulary, all characters of the corpus, and the same smoothing: what a context has not
+    shown yet gets as much weight as the context has different followers, and is shared out as after
+    the next shorter context. Below the shortest one, all characters are equally likely.
+    """
+    context = F.col("before").bitwiseAND((1 << BITS * (order - 1)) - 1).alias("before")
+    models = ("target", "background")
+    seen = saved(counted.groupBy(context, "token").agg(*(F.sum(m).alias(m) for m in models)))
+    kinds = [c for m in models for c in (F.sum(m).alias(f"{m}_n"), F.count_if(F.col(m) > 0).alias(f"{m}_kinds"))]
+    known = seen.join(seen.groupBy("before").agg(*kinds), "before")
+    if order > 1:
+        shorter = with_shares(counted, order - 1).withColumnRenamed("before", "shorter")
+        known = known.withColumn("shorter", F.col("before").bitwiseAND((1 << BITS * (order - 2)) - 1)).join(shorter, ["shorter", "token"])
+    else:
+        known = known.withColumns({f"{m}_share": 1 / F.col("background_kinds") for m in models})
+    likely = {m: (F.col(m) + F.col(f"{m}_kinds") * F.col(f"{m}_share")) / (F.col(f"{m}_n") + F.col(f"{m}_kinds")) for m in models}
+    shares = (F.when(F.col(f"{m}_n") > 0, likely[m]).otherwise(F.col(f"{m}_share")).alias(f"{m}_share") for m in models)
+    return saved(known.select("before", "token", *shares))
 
 
 def losses(counted: DataFrame) -> DataFrame:
-    """(pair, n, target, background): the nats that each pair's token costs after the one before, under both models.
+    """(ngram, n, target, background): the nats that each n-gram's last character costs after the others, under both models."""
+    costs = ((-F.log(f"{m}_share")).alias(m) for m in ("target", "background"))
+    known = counted.select("ngram", "before", "token", F.col("background").alias("n")).join(with_shares(counted, ORDER), ["before", "token"])
+    return known.select("ngram", "n", *costs)
 
-    Both models have the same vocabulary, all tokens of the corpus, and the same smoothing: what a context has not
-    shown yet gets as much weight as the context has different followers, and is shared out by the
-    tokens' own frequencies; what those leave goes to all tokens of the vocabulary alike.
-    """
-    tokens = saved(counted.groupBy("token").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-    total = counts_by(tokens).first()
-    after = counts_by(counted, "before")
-    shares, costs = [], []
-    for model in ("target", "background"):
-        n, kinds = total[f"{model}_n"] or 0, total[f"{model}_kinds"]
-        # A model without any text takes all tokens for equally likely.
-        even = 1 / max(total["background_kinds"], 1)
-        shares.append(((F.col(model) + kinds * even) / (n + kinds) if n else F.lit(even)).alias(f"{model}_share"))
-        seen, different = F.coalesce(f"{model}_n", F.lit(0)), F.coalesce(f"{model}_kinds", F.lit(0))
-        likely = (F.col(model) + different * F.col(f"{model}_share")) / (seen + different)
-        costs.append((-F.log(F.when(seen > 0, likely).otherwise(F.col(f"{model}_share")))).cast("float").alias(model))
-    known = counted.join(tokens.select("token", *shares), "token").join(after, "before")
-    return known.select(pair_column("before", "token").alias("pair"), F.col("background").alias("n"), *costs)
-
-
-@dataclass(frozen=True)
-class CommonPairs:
-    """The losses of the pairs that make up most of a corpus, by ascending pair."""
-
-    pair: np.ndarray
-    target: np.ndarray
-    background: np.ndarray
-
-
-def common_pairs(costs: DataFrame) -> CommonPairs:
+
+def common_ngrams(costs: DataFrame) -> pd.DataFrame:
+    """The losses of all common n-grams, by n-gram."""
     total = costs.agg(F.sum("n")).first()[0] or 0
-    found = costs.where(F.col("n") * COMMON >= total).select("pair", "target", "background").toArrow()
-    columns = [found[name].to_numpy() for name in ("pair", "target", "background")]
-    order = np.argsort(columns[0])
-    return CommonPairs(*(c[order] for c in columns))
+    return costs.where(F.col("n") * COMMON >= total).select("ngram", "target", "background").toArrow().to_pandas().set_index("ngram")
 
 
-def summed_up(texts: DataFrame, common: CommonPairs) -> DataFrame:
-    """(key, tokens, target, background, rare) for every text: the sums over its common pairs, and its other pairs."""
+def summed_up(texts: DataFrame, common: pd.DataFrame) -> DataFrame:
+    """(key, tokens, target, background, rare) for every text: the sums over its common n-grams, and its other n-grams."""
     sent = texts.sparkSession.sparkContext.broadcast(common)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,19 +118,15 @@ def summed_up(texts: DataFrame, common: CommonPairs) -> DataFrame:
         known = sent.value
         for batch in batches:
             sums, rare = np.zeros((3, len(batch))), [[] for _ in range(len(batch))]
-            for row, before, token in pairs(batch["text"]):
-                pair = pair_number(before, token)
-                at = np.minimum(np.searchsorted(known.pair, pair), max(len(known.pair) - 1, 0))
-                hit = known.pair[at] == pair if len(known.pair) else np.zeros(len(pair), bool)
+            for row, ngram, _, _ in ngrams(batch["text"]):
+                at = known.index.get_indexer(ngram)
+                hit = at >= 0
                 sums[0] += np.bincount(row, minlength=len(batch))
-                for n, weights in enumerate((known.target, known.background), 1):
-                    sums[n] += np.bincount(row[hit], weights[at[hit]], len(batch))
-                others, owners = pair[~hit], row[~hit]
-                cuts = np.flatnonzero(np.diff(owners)) + 1
-                for part, owner in zip(np.split(others, cuts), owners[np.concatenate([[0], cuts])] if len(owners) else []):
-                    rare[owner].append(part)
-            joined = [np.concatenate(parts) if parts else np.empty(0, np.int64) for parts in rare]
-            yield pd.DataFrame({"key": batch["key"], "tokens": sums[0].astype(np.int64), "target": sums[1], "background": sums[2], "rare": joined})
+                for n, model in enumerate(("target", "background"), 1):
+                    sums[n] += np.bincount(row[hit], known[model].to_numpy()[at[hit]], len(batch))
+                for owner, other in zip(row[~hit].tolist(), ngram[~hit].tolist()):
+                    rare[owner].append(other)
+            yield pd.DataFrame({"key": batch["key"], "tokens": sums[0].astype(np.int64), "target": sums[1], "background": sums[2], "rare": rare})
 
     return texts.mapInPandas(add, "key long, tokens long, target double, background double, rare array<long>")
 
@@ -168,20 +135,20 @@ def likeness(documents: DataFrame, text: str, trusted: str) -> DataFrame:
     """``documents`` with ``n_tokens``, and the mean loss per token under a model of the trusted documents and of all.
 
     ``trusted`` is a boolean column; null is false. The lower ``target_loss`` is against ``background_loss``, the more a text
-    reads like the trusted ones. Every token of every document counts in the models, which are tables that grow
-    with the corpus. A null text, or one of white space alone, has no tokens and null losses. Every row stays with
+    reads like the trusted ones. Every character of every document counts in the models, which are tables that grow
+    with the corpus. A null or empty text has no tokens and null losses. Every row stays with
     all its columns; columns of these three names are replaced. Rows with equal texts have equal losses.
 
-    Pairs of tokens that are common have their losses sent to all tasks; they are at most COMMON. Only the
-    others are joined with the table of losses, so no frequent pair ever gathers its rows in one place.
+    Common n-grams have their losses sent to all tasks; they are at most COMMON. Only the
+    others are joined with the table of losses, so no frequent n-gram ever gathers its rows in one place.
     """
     key = F.xxhash64(text)
     texts = documents.select(key.alias("key"), F.col(text).alias("text"), F.coalesce(F.col(trusted), F.lit(False)).alias("trusted"))
-    costs = saved(losses(saved(counted_pairs(texts))))
-    parts = saved(summed_up(texts.select("key", "text"), common_pairs(costs)))
-    rare = parts.select("key", F.explode("rare").alias("pair")).join(costs, "pair")
+    costs = saved(losses(saved(counted_ngrams(texts))))
+    parts = saved(summed_up(texts.select("key", "text"), common_ngrams(costs)))
+    rare = parts.select("key", F.explode("rare").alias("ngram")).join(costs, "ngram")
     rows = parts.select("key", F.lit(1).alias("copies"), "tokens", "target", "background").union(
-        rare.select("key", F.lit(0), F.lit(0), F.col("target").cast("double"), F.col("background").cast("double"))
+        rare.select("key", F.lit(0), F.lit(0), "target", "background")
     )
     sums = rows.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("copies", "tokens", "target", "background")))
     found = sums.select(

@@ -3,7 +3,7 @@
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log
 
 import pytest
@@ -160,23 +160,27 @@ def test_all_segmentations_are_summed():
 
 
 def brute_force_losses(texts, trusted):
-    """Mean losses of every text by plain dictionaries of pair counts."""
-    split = [re.findall(r"[^\W\u3040-\u9fff]+|\S", (t or "").lower()) for t in texts]
-    vocabulary = {w for words in split for w in words}
+    """Mean losses of every text by plain dictionaries of counts after up to three characters."""
+    texts = [(t or "").lower() for t in texts]
+    vocabulary = set("".join(texts))
     means = []
     for chosen in (trusted, [True] * len(texts)):
-        after, single = {}, Counter()
-        for words, use in zip(split, chosen):
-            for before, word in zip(["", *words], words) if use else []:
-                after.setdefault(before, Counter())[word] += 1
-                single[word] += 1
-        share = lambda w: (single[w] + len(single) / len(vocabulary)) / (single.total() + len(single)) if single else 1 / len(vocabulary)
-        loss = lambda b, w: -log((after[b][w] + len(after[b]) * share(w)) / (after[b].total() + len(after[b])) if b in after else share(w))
-        means.append([sum(map(loss, ["", *words], words)) / len(words) if words else None for words in split])
-    return list(zip(map(len, split), *means))
-
-
-@pytest.mark.parametrize("common, block", [(1_000_000, 1_000_000), (20, 7), (0, 50)])
+        after = defaultdict(Counter)
+        for text, use in zip(texts, chosen):
+            for n, token in enumerate(text if use else "", 3):
+                for size in range(4):
+                    after[("^^^" + text)[n - size : n]][token] += 1
+
+        def share(before, token):
+            shorter = share(before[1:], token) if before else 1 / len(vocabulary)
+            seen = after.get(before, Counter())
+            return (seen[token] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+
+        means.append([sum(-log(share(("^^^" + t)[n : n + 3], c)) for n, c in enumerate(t)) / len(t) if t else None for t in texts])
+    return list(zip(map(len, texts), *means))
+
+
+@pytest.mark.parametrize("common, block", [(1_000_000, 1_000_000), (50, 7), (0, 50)])
 @pytest.mark.parametrize("some_trusted", [True, False])
 def test_losses_equal_a_brute_force_model(spark, monkeypatch, common, block, some_trusted):
     monkeypatch.setattr(lm_scoring, "COMMON", common)
@@ -198,7 +202,7 @@ def test_texts_in_any_script_score_by_their_content(spark):
     texts = ["good words here " * 50] * 5 + ["дом был пуст " * 9] * 2 + ["ъъъ ъъъ ъъъ " * 9, "zzz qqq xxx " * 50]
     rows = table(spark, texts).withColumn("trusted", F.col("doc_id").isin(0, 5))
     gap = {r.doc_id: r.target_loss - r.background_loss for r in lm_scoring.likeness(rows, "text", "trusted").collect()}
-    assert max(gap[4], gap[6]) < 0.1 and min(gap[7], gap[8]) > 1
+    assert max(gap[4], gap[6]) < 0.1 and min(gap[7], gap[8]) > 0.5
 
 
 def test_links_between_vectors_equal_all_cosines(spark, monkeypatch):
