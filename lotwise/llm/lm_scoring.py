@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.saved import saved
+from lotwise.llm.saved import saved, unused
 from lotwise.llm.worker import release
 
 #: A token is any character in lower case. It is judged after the ORDER - 1 before it, which fill one number.
@@ -57,7 +57,7 @@ def ngrams(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def counted_ngrams(texts: DataFrame) -> DataFrame:
-    """(ngram, before, token, target, background): how often each n-gram stands in trusted texts, and in all."""
+    """(ngram, before, token, target, background): how often each n-gram stands in ``texts`` marked as trusted, and in the others."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         release()
@@ -68,7 +68,7 @@ def counted_ngrams(texts: DataFrame) -> DataFrame:
                 some = np.empty(len(distinct), np.int64)
                 some[which] = np.arange(len(which))
                 target = np.bincount(which, trusted[row]).astype(np.int64)
-                yield pd.DataFrame({"ngram": distinct, "before": before[some], "token": token[some], "target": target, "background": np.bincount(which)})
+                yield pd.DataFrame({"ngram": distinct, "before": before[some], "token": token[some], "target": target, "background": np.bincount(which) - target})
 
     found = texts.mapInPandas(count, "ngram long, before long, token long, target long, background long")
     return found.groupBy("ngram", "before", "token").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
@@ -77,7 +77,7 @@ def counted_ngrams(texts: DataFrame) -> DataFrame:
 def with_shares(counted: DataFrame, order: int) -> DataFrame:
     """(before, token, target_share, background_share): how likely each token is after the ``order`` - 1 characters before.
 
-    Both models have the same vocabulary, all characters of the corpus, and the same smoothing: what a context has not
+    Both models have the same vocabulary, all characters of any text, and the same smoothing: what a context has not
     shown yet gets as much weight as the context has different followers, and is shared out as after
     the next shorter context. Below the shortest one, all characters are equally likely.
     """
@@ -85,12 +85,12 @@ def with_shares(counted: DataFrame, order: int) -> DataFrame:
     models = ("target", "background")
     seen = saved(counted.groupBy(context, "token").agg(*(F.sum(m).alias(m) for m in models)))
     kinds = [c for m in models for c in (F.sum(m).alias(f"{m}_n"), F.count_if(F.col(m) > 0).alias(f"{m}_kinds"))]
-    known = seen.join(seen.groupBy("before").agg(*kinds), "before")
+    known = seen.join(seen.groupBy("before").agg(F.count("*").alias("kinds"), *kinds), "before")
     if order > 1:
         shorter = with_shares(counted, order - 1).withColumnRenamed("before", "shorter")
         known = known.withColumn("shorter", F.col("before").bitwiseAND((1 << BITS * (order - 2)) - 1)).join(shorter, ["shorter", "token"])
     else:
-        known = known.withColumns({f"{m}_share": 1 / F.col("background_kinds") for m in models})
+        known = known.withColumns({f"{m}_share": 1 / F.col("kinds") for m in models})
     likely = {m: (F.col(m) + F.col(f"{m}_kinds") * F.col(f"{m}_share")) / (F.col(f"{m}_n") + F.col(f"{m}_kinds")) for m in models}
     shares = (F.when(F.col(f"{m}_n") > 0, likely[m]).otherwise(F.col(f"{m}_share")).alias(f"{m}_share") for m in models)
     return saved(known.select("before", "token", *shares))
@@ -131,31 +131,31 @@ def summed_up(texts: DataFrame, common: pd.DataFrame) -> DataFrame:
     return texts.mapInPandas(add, "key long, tokens long, target double, background double, rare array<long>")
 
 
-def likeness(documents: DataFrame, text: str, trusted: str) -> DataFrame:
-    """``documents`` with ``n_tokens``, and the mean loss per token under a model of the trusted documents and of all.
+def likeness(documents: DataFrame, text: str, trusted: DataFrame) -> DataFrame:
+    """``documents`` with ``n_tokens``, and the mean loss per token under a model of the trusted texts and of all documents.
 
-    ``trusted`` is a boolean column; null is false. The lower ``target_loss`` is against ``background_loss``, the more a text
-    reads like the trusted ones. Every character of every document counts in the models, which are tables that grow
-    with the corpus. A null or empty text has no tokens and null losses. Every row stays with
+    ``trusted`` has the same column ``text``; its rows may be some of the documents or others. The lower ``target_loss`` is
+    against ``background_loss``, the more a text reads like the trusted ones. Every character counts in the models, which
+    are tables that grow with the corpus. A null or empty text has no tokens and null losses. Every row stays with
     all its columns; columns of these three names are replaced. Rows with equal texts have equal losses.
 
     Common n-grams have their losses sent to all tasks; they are at most COMMON. Only the
     others are joined with the table of losses, so no frequent n-gram ever gathers its rows in one place.
     """
-    key = F.xxhash64(text)
-    texts = documents.select(key.alias("key"), F.col(text).alias("text"), F.coalesce(F.col(trusted), F.lit(False)).alias("trusted"))
-    costs = saved(losses(saved(counted_ngrams(texts))))
-    parts = saved(summed_up(texts.select("key", "text"), common_ngrams(costs)))
+    marked = [rows.select(F.col(text).alias("text"), F.lit(good).alias("trusted")) for rows, good in ((documents, False), (trusted, True))]
+    costs = saved(losses(saved(counted_ngrams(marked[0].union(marked[1])))))
+    parts = saved(summed_up(documents.select(F.xxhash64(text).alias("key"), F.col(text).alias("text")), common_ngrams(costs)))
     rare = parts.select("key", F.explode("rare").alias("ngram")).join(costs, "ngram")
     rows = parts.select("key", F.lit(1).alias("copies"), "tokens", "target", "background").union(
         rare.select("key", F.lit(0), F.lit(0), "target", "background")
     )
     sums = rows.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("copies", "tokens", "target", "background")))
+    name = unused(documents, "_text_key")
     found = sums.select(
-        F.col("key").alias("_text_key"),
+        F.col("key").alias(name),
         F.expr("tokens div copies").alias("n_tokens"),
         F.expr("target / nullif(tokens, 0)").alias("target_loss"),
         F.expr("background / nullif(tokens, 0)").alias("background_loss"),
     )
-    plain = documents.drop("n_tokens", "target_loss", "background_loss")
-    return plain.join(found, key == F.col("_text_key")).drop("_text_key")
+    # The hash is a column of its own, so that texts only move if the caller wants them.
+    return documents.withColumn(name, F.xxhash64(text)).drop("n_tokens", "target_loss", "background_loss").join(found, name).drop(name)

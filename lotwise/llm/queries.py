@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import decontamination, encoding, fuzzy_lines, language, lm_scoring, near_vectors, pseudonyms, sharding, simhash, token_counts
-from lotwise.llm.saved import saved
 
 #: Texts of more tokens than this don't fit the model's context.
 CONTEXT_TOKENS = 1024
@@ -99,8 +98,9 @@ def trusted_likeness(spark: SparkSession, folder: str) -> DataFrame:
     The lower the difference, the more a document reads like the good ones.
     """
     documents, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
-    good = saved(labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct())
-    scored = lm_scoring.likeness(documents.join(good, "doc_id", "left"), "text", "good")
+    # The labels grow with the corpus, so they are joined in the same way at every size.
+    good = documents.join(labels.where("quality = 1").select("doc_id").hint("merge"), "doc_id", "left_semi")
+    scored = lm_scoring.likeness(documents, "text", good)
     difference = F.col("target_loss") - F.col("background_loss")
     return scored.select("doc_id", "n_tokens", "target_loss", "background_loss", difference.alias("difference"))
 

@@ -189,19 +189,20 @@ def test_losses_equal_a_brute_force_model(spark, monkeypatch, common, block, som
     texts = [" ".join(draw.choices(["the", "The", "cat", "sat,", "дом", "был", "猫が好き", "x1"], k=draw.randint(1, 60))) for _ in range(30)]
     texts += [None, "", " \n", "once", texts[0], texts[0], "the " * 500]
     trusted = [some_trusted and n % 3 == 0 for n in range(len(texts))]
-    rows = table(spark, texts).withColumn("trusted", F.when((F.col("doc_id") % 3 == 0) & F.lit(some_trusted), True))
-    scored = lm_scoring.likeness(rows, "text", "trusted").orderBy("doc_id").collect()
+    rows = table(spark, texts)
+    good = rows.where((F.col("doc_id") % 3 == 0) & F.lit(some_trusted))
+    scored = lm_scoring.likeness(rows, "text", good).orderBy("doc_id").collect()
     assert len(scored) == len(texts)
     for row, expected in zip(scored, brute_force_losses(texts, trusted)):
         found = (row.n_tokens, row.target_loss, row.background_loss)
         assert found == (expected if not row.n_tokens else pytest.approx(expected, rel=1e-5))
-    assert lm_scoring.likeness(rows.where("false"), "text", "trusted").collect() == []
+    assert lm_scoring.likeness(rows.where("false"), "text", good.where("false")).collect() == []
 
 
 def test_texts_in_any_script_score_by_their_content(spark):
     texts = ["good words here " * 50] * 5 + ["дом был пуст " * 9] * 2 + ["ъъъ ъъъ ъъъ " * 9, "zzz qqq xxx " * 50]
-    rows = table(spark, texts).withColumn("trusted", F.col("doc_id").isin(0, 5))
-    gap = {r.doc_id: r.target_loss - r.background_loss for r in lm_scoring.likeness(rows, "text", "trusted").collect()}
+    rows = table(spark, texts)
+    gap = {r.doc_id: r.target_loss - r.background_loss for r in lm_scoring.likeness(rows, "text", rows.where("doc_id IN (0, 5)")).collect()}
     assert max(gap[4], gap[6]) < 0.1 and min(gap[7], gap[8]) > 0.5
 
 
