@@ -359,32 +359,32 @@ def start_dedup(
 ) -> StreamingQuery:
     """Keep the first arrival of every reading; later exact copies (all columns but src_row) are dropped.
 
-    The state store keeps, per distinct reading, its first and last file
-    position. A reading is new in a batch when its first position lies
-    beyond every position of the earlier batches, so the sink appends
-    exactly the first arrivals.
+    What was kept so far is the memory of the job: each batch is grouped together with the kept readings
+    of its own time span, since copies have equal times. So nothing has to fit into a state store.
     """
     spark = readings.sparkSession
     log = BatchLog(spark, f"{out_dir}/_log")
     value_cols = [c for c in schemas.RAW_READING_COLUMNS if c != "src_row"]
-    first = F.min(F.struct("src_row", *value_cols)).alias("first")
-    grouped = readings.groupBy(*[F.col(c).alias(f"__k_{c}") for c in value_cols]).agg(first, F.max("src_row").alias("last"))
+    # Grouping turns -0.0 into 0.0, so numbers are taken from the first arrival itself.
+    numbers = [f.name for f in schemas.RAW_READINGS if f.dataType.typeName() == "double"]
+    keys = [F.col(c).alias(f"__k_{c}" if c in numbers else c) for c in value_cols]
+    first = [F.min("src_row").alias("src_row"), *(F.min_by(c, "src_row").alias(c) for c in numbers)]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        done, previous = log.around(batch_id)
-        if done is not None:
+        if log.entry(batch_id) is not None:
             return
-        high = previous["high_src_row"] if previous is not None else None
-        batch = batch.persist()
-        fresh = batch if high is None else batch.where(F.col("first.src_row") > F.lit(high))
+        arrived, earlier = batch.withColumn("__known", F.lit(False)), log.paths()
+        if earlier:
+            low, high = batch.agg(F.min("Timestamp"), F.max("Timestamp")).first()
+            same_span = F.col("Timestamp").isNull() | F.col("Timestamp").between(F.lit(low), F.lit(high))
+            kept = spark.read.schema(schemas.RAW_READINGS).parquet(*earlier).where(same_span)
+            arrived = arrived.unionByName(kept.withColumn("__known", F.lit(True)))
+        fresh = arrived.groupBy(*keys).agg(*first, F.max("__known").alias("__known")).where(~F.col("__known"))
         path = log.output_folder(f"{out_dir}/data", batch_id)
-        fresh.select("first.*").write.mode("errorifexists").parquet(path)
-        batch_high = batch.agg(F.max("last")).first()[0]
-        batch.unpersist()
-        new_high = max((v for v in (high, batch_high) if v is not None), default=None)
-        log.record(batch_id, path=path, high_src_row=new_high)
+        fresh.select(*schemas.RAW_READING_COLUMNS).write.mode("errorifexists").parquet(path)
+        log.record(batch_id, path=path)
 
-    writer = grouped.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 

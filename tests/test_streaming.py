@@ -122,3 +122,27 @@ def test_hourly_windows_drop_readings_more_than_eleven_days_behind(spark, scratc
         dt.datetime(2026, 3, 20, 9): 1,
         dt.datetime(2026, 3, 10, 9): 1,
     }
+
+
+def test_copies_are_known_across_restarts_without_a_state_store(spark, scratch):
+    import pathlib
+
+    from lotwise import schemas
+
+    def reading(pos, ts="2026-03-01 08:10:00", status="Occupied", paid=1.0):
+        return (pos, ts, 1, "Zone A", status, "Car", paid, 10, 20.0, "Low", None, None)
+
+    # Made-up readings: copies within a batch and across batches, a missing and an invalid number, and other spellings.
+    nan = float("nan")
+    batches = [
+        [reading(2), reading(1), reading(3, paid=None), reading(4, paid=nan), reading(5, paid=-0.0), reading(6, ts="2026-03-05 08:00:00")],
+        [reading(7), reading(8, paid=None), reading(9, paid=nan), reading(10, status="occupied"), reading(11, paid=2.0)],
+        [reading(12, ts="2026-03-05 08:00:00"), reading(13, status="occupied "), reading(14, ts="2026-03-02 08:10:00")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.RAW_READINGS).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        streaming.start_dedup(streaming.reading_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    kept = {r.src_row: r for r in streaming.deduplicated_so_far(spark, f"{scratch}/out").collect()}
+    assert sorted(kept) == [1, 3, 4, 5, 6, 10, 11, 13, 14]
+    assert str(kept[5].Payment_Amount) == "-0.0" and kept[3].Payment_Amount is None
+    assert not pathlib.Path(scratch, "ck", "state").exists()
