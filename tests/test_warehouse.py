@@ -165,3 +165,16 @@ def test_ad_hoc_sql_takes_parameters(spark, scratch):
     )
     facts = jobs.build_fact_occupancy(spark, source)
     assert df.first().n == facts.where(F.col("occupancy_status") == "Occupied").count()
+
+
+def test_a_load_computes_every_fact_once(spark, scratch):
+    inputs, seen = read_inputs(spark, data_dir("sf0.001")), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    watched = RawInputs(inputs.zones, inputs.sections, inputs.readings.withColumn("Vehicle_Type", counted("Vehicle_Type")))
+    Warehouse(spark, f"{scratch}/wh", database="lotwise_once").load(watched)
+    assert seen.value == inputs.readings.count()
