@@ -18,6 +18,8 @@ BREAK = r"\x00-/:-@\[-`{-\u00bf\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2000-\u2
 SHINGLE = rf"(?:^|[{BREAK}])(?=(\S.{{0,15}}))"
 #: In words of 16 characters and more, also from each character after the 15th: so every character is in a shingle.
 LONG_WORD = rf"(?:^|[{BREAK}])[^{BREAK}]{{16}}"
+#: Every long word is in a stretch like this one, which is much faster to look for in a line with a space before it.
+LONG_STRETCH = " [^ ]{16}"
 LONG_WORD_SHINGLE = rf"(?:^|[{BREAK}]|(?<=[^{BREAK}]{{15}}))(?=(\S.{{0,15}}))"
 #: A line's signature is its smallest shingle hashes; any two of them are a band.
 SIGNATURE = 4
@@ -26,7 +28,8 @@ SIGNATURE = 4
 def shingles(line: str) -> Column:
     """Distinct hashes of a line's shingles, ascending."""
     plain, long = (F.regexp_extract_all(line, F.lit(pattern), F.lit(1)) for pattern in (SHINGLE, LONG_WORD_SHINGLE))
-    found = F.when(F.col(line).rlike(LONG_WORD), long).otherwise(plain)
+    has_long_word = F.concat(F.lit(" "), line).rlike(LONG_STRETCH) & F.col(line).rlike(LONG_WORD)
+    found = F.when(has_long_word, long).otherwise(plain)
     return F.sort_array(F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle))))
 
 

@@ -102,6 +102,15 @@ def test_lines_are_compared_to_their_last_character(spark):
     assert [r.text for r in found.orderBy("doc_id").collect()] == [*different, alike[0], "", alike[2], "", "word", ""]
 
 
+def test_every_long_word_is_in_a_long_stretch():
+    words = ["a" * 16, "b" * 15, "дом" * 6, "猫が" * 9, "x", "é" * 20]
+    lines = [f"{before}{word}{after}" for word in words for before in ("", " ", "-", "x.", "\u00a0", "of ") for after in ("", ",", " y")]
+    # Java and Python read these patterns alike.
+    long = [line for line in lines if re.search(fuzzy_lines.LONG_WORD, line)]
+    assert 0 < len(long) < len(lines) and all(re.search(fuzzy_lines.LONG_STRETCH, " " + line) for line in long)
+    assert not re.search(fuzzy_lines.LONG_STRETCH, " only short words, as in most lines")
+
+
 def test_near_copies_are_found_among_lines_with_a_common_passage(spark):
     draw = random.Random(10)
     words = lambda n: " ".join("".join(draw.choices("aeioustrn", k=7)) for _ in range(n))
