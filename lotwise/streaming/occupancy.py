@@ -8,7 +8,8 @@ zone dimension are static and joined to the stream.
 * ``start_fact_ingest`` appends occupancy facts with gap-free ids that
   continue across batches and restarts.
 * ``start_zone_occupancy`` and ``start_quality_monitor`` keep running totals
-  in Spark's state store (checkpointed, so they survive restarts).
+  in Spark's state store (checkpointed, so they survive restarts); the monitor
+  stores the pairs it has seen as files.
 * ``start_hourly_windows`` and ``start_late_readings`` compare every reading
   against the event-time front: the greatest event time of all earlier
   readings, including earlier readings of the same batch. Spark's watermark
@@ -173,11 +174,8 @@ def start_quality_monitor(
 ) -> list[StreamingQuery]:
     """Running advisory counts: totals in one query, distinct (time, spot) pairs in another.
 
-    Duplicates are counted against every earlier reading. The pair query keeps
-    one state row per (event time, spot) with its first and last file
-    position; Spark combines each pair map-side before the shuffle, so a pair
-    repeated very often costs one row per task. A pair is new in a batch when
-    its first position lies beyond every position of the earlier batches.
+    Duplicates are counted against every earlier reading. The pairs seen so far are
+    stored as files and compared with each batch, so they don't have to fit into a state store.
     """
     spark = readings.sparkSession
     facts = unnumbered_facts(readings, sections, dim)
@@ -186,36 +184,42 @@ def start_quality_monitor(
         F.count_if(F.col("zone_id").isNull()).alias("null_zones"),
         F.count_if(~is_valid_status("occupancy_status")).alias("invalid"),
     )
-    pairs = facts.groupBy("event_timestamp", "spot_id").agg(
-        F.min("src_row").alias("first_src_row"), F.max("src_row").alias("last_src_row")
-    )
+    pairs = with_event_time(readings, "Timestamp", "event_timestamp").select("event_timestamp", F.col("Parking_Spot_ID").cast("int").alias("spot_id"))
     totals_writer = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(_snapshot_sink(spark, f"{out_dir}/totals"))
         .option("checkpointLocation", f"{checkpoint_dir}/totals")
     )
     pairs_writer = (
-        pairs.writeStream.outputMode("update")
-        .foreachBatch(_new_key_counter(spark, f"{out_dir}/pairs"))
-        .option("checkpointLocation", f"{checkpoint_dir}/pairs")
+        pairs.writeStream.foreachBatch(_new_pair_sink(spark, f"{out_dir}/seen_pairs"))
+        .option("checkpointLocation", f"{checkpoint_dir}/seen_pairs")
     )
     return [_trigger(w, available_now, interval).start() for w in (totals_writer, pairs_writer)]
 
 
-def _new_key_counter(spark: SparkSession, out_dir: str):
-    """foreachBatch sink over updated keys: logs how many keys were seen for the first time."""
+def _new_pair_sink(spark: SparkSession, out_dir: str):
+    """foreachBatch sink that stores the (event time, spot) pairs no earlier batch had, and logs how many are known.
+
+    Equal pairs have equal times, so only stored pairs of the batch's own time span are read again.
+    """
     log = BatchLog(spark, f"{out_dir}/_log")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         done, previous = log.around(batch_id)
         if done is not None:
             return
-        high = previous["high_src_row"] if previous is not None else None
-        seen = previous["rows"] if previous is not None else 0
-        fresh = F.col("first_src_row") > F.lit(high) if high is not None else F.lit(True)
-        row = batch.agg(F.count_if(fresh).alias("fresh"), F.max("last_src_row").alias("high")).first()
-        new_high = max((v for v in (high, row["high"]) if v is not None), default=None)
-        log.record(batch_id, rows=seen + int(row["fresh"]), high_src_row=new_high)
+        arrived, earlier = batch.withColumn("__known", F.lit(False)), log.paths()
+        if earlier:
+            # Passed as text: a Python datetime literal would be read in the local time zone.
+            time = F.col("event_timestamp")
+            low, high = (F.lit(v).cast("timestamp_ntz") for v in batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first())
+            stored = spark.read.schema(batch.schema).parquet(*earlier).where(time.isNull() | time.between(low, high))
+            arrived = arrived.union(stored.withColumn("__known", F.lit(True)))
+        fresh = arrived.groupBy(*batch.columns).agg(F.max("__known").alias("__known")).where(~F.col("__known"))
+        path = log.output_folder(f"{out_dir}/data", batch_id)
+        fresh.select(*batch.columns).write.mode("errorifexists").parquet(path)
+        known = previous["rows"] if previous is not None else 0
+        log.record(batch_id, path=path, rows=known + spark.read.schema(batch.schema).parquet(path).count())
 
     return write
 
@@ -224,7 +228,7 @@ def quality_now(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current advisory verdict of ``start_quality_monitor``."""
     totals = _latest_snapshot(spark, f"{out_dir}/totals", "readings long, null_zones long, invalid long")
     t = totals.first()
-    pairs = BatchLog(spark, f"{out_dir}/pairs/_log").latest()
+    pairs = BatchLog(spark, f"{out_dir}/seen_pairs/_log").latest()
     readings = t["readings"] if t else 0
     row = (
         int(t["null_zones"]) if t else 0,

@@ -4,7 +4,7 @@ Structured Streaming replays a micro-batch after a failure, so a
 ``foreachBatch`` sink must make each batch's effect idempotent. Every batch
 here writes its output to a folder of its own, then appends one log entry
 naming that folder and the running figures the next batch needs (the next
-fact id, the event-time front, the highest file position seen). A replayed
+fact id, the event-time front, the number of pairs seen). A replayed
 batch finds its entry and does nothing; a batch that died before logging
 left only an unreferenced folder, and its replay writes a fresh one. Readers
 take the folders named in the log, so they never see partial output.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = (
-    "batch_id long, path string, first_id long, rows long, front timestamp_ntz, high_src_row long, committed_at string"
+    "batch_id long, path string, first_id long, rows long, front timestamp_ntz, committed_at string"
 )
 
 
@@ -68,8 +68,7 @@ class BatchLog:
         first_id: int | None = None,
         rows: int | None = None,
         front: dt.datetime | None = None,
-        high_src_row: int | None = None,
     ) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        row = [(batch_id, path, first_id, rows, front, high_src_row, stamp)]
+        row = [(batch_id, path, first_id, rows, front, stamp)]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.folder)

@@ -146,3 +146,29 @@ def test_copies_are_known_across_restarts_without_a_state_store(spark, scratch):
     assert sorted(kept) == [1, 3, 4, 5, 6, 10, 11, 13, 14]
     assert str(kept[5].Payment_Amount) == "-0.0" and kept[3].Payment_Amount is None
     assert not pathlib.Path(scratch, "ck", "state").exists()
+
+
+def test_pairs_are_known_across_restarts_without_a_state_store(spark, scratch):
+    import pathlib
+
+    from lotwise import schemas
+
+    def reading(pos, ts, spot=1):
+        return (pos, ts, spot, "Zone A", "Occupied", "Car", 1.0, 10, 20.0, "Low", None, None)
+
+    # Made-up readings: pairs that repeat within a batch and across batches, with and without a spot.
+    first, second, later = "2026-03-01 08:10:00", "2026-03-02 08:10:00", "2026-03-09 08:10:00"
+    batches = [
+        [reading(1, first), reading(2, first), reading(3, later), reading(4, second, None)],
+        [reading(5, first), reading(6, second), reading(7, second, None)],
+        [reading(8, later), reading(9, later, 2), reading(10, first)],
+    ]
+    sections = spark.createDataFrame([("Zone A", "NORTH LOT")], schemas.SECTION_MAP)
+    dim = build_dim_zones(spark.createDataFrame([(0, None, "North Lot", 1, "AREA 1", 10, None)], schemas.RAW_ZONES))
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.RAW_READINGS).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        landed = streaming.reading_stream(spark, f"{scratch}/landing")
+        for query in streaming.start_quality_monitor(landed, sections, dim, f"{scratch}/out", f"{scratch}/ck"):
+            query.awaitTermination()
+    assert streaming.quality_now(spark, f"{scratch}/out").first() == (0, 5, 0, False)
+    assert [p.parent.name for p in pathlib.Path(scratch, "ck").glob("*/state")] == ["totals"]
