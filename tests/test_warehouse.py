@@ -34,6 +34,20 @@ def test_rerun_gives_identical_tables_and_views_still_resolve(spark, scratch):
     assert_same(wh.view("vw_peak_comparison"), reference_sql("peak_comparison"), source, ordered=True)
 
 
+def test_load_looks_sections_up_without_shuffling_the_readings_by_section(spark, scratch, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def stop(self, version, inputs, dim, facts, strict):
+        raise Planned(facts._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(Warehouse, "_load", stop)
+    with pytest.raises(Planned) as planned:
+        Warehouse(spark, f"{scratch}/wh", database="lotwise_planned").load(read_inputs(spark, data_dir("sf0.001")))
+    plan = str(planned.value)
+    assert "BroadcastHashJoin [Parking_Lot_Section" in plan and "SortMergeJoin [Parking_Lot_Section" not in plan
+
+
 def test_constraint_violation_fails_before_publishing(spark, scratch):
     source = data_dir("sf0.001")
     wh = Warehouse(spark, f"{scratch}/wh", database="lotwise_guard")
