@@ -47,7 +47,7 @@ def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_links(documents: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs of ids of different lines with at least LEAST of their shingles in common.
+    """Pairs of ids that connect all candidate lines with at least LEAST of their shingles in common.
 
     Lines that share a band are candidates; a line with a single shingle has that one as its band. Each is
     compared with one line of its band, so that a large group of near copies takes one comparison for each
@@ -62,32 +62,58 @@ def near_links(documents: DataFrame, signed: DataFrame) -> DataFrame:
     compared = saved(alike(placed.where("id <> other").select("id", "other").distinct(), sets))
     links = compared.where("alike").select("id", "other")
     mixed = placed.join(compared.where("not alike"), ["id", "other"]).select("band").distinct()
-    rest = saved(placed.join(mixed, "band", "left_semi").select("id").distinct())
-    return links if rest.isEmpty() else links.union(links_between(sets.join(rest, "id").dropDuplicates(["id"]), links))
+    rest = saved(placed.join(mixed, "band", "left_semi").select("id", F.col("band").alias("key")))
+    if rest.isEmpty():
+        return links
+    return links_between(saved(sets.join(rest.select("id").distinct(), "id").dropDuplicates(["id"])), rest, links)
 
 
-def links_between(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """All pairs of like lines among ``sets`` (id, set) that ``links`` don't connect yet.
+def ranked_shingles(sets: DataFrame) -> DataFrame:
+    """(id, size, weight, rare) for lines that share shingles with others.
 
-    Two like lines have one of their rarest shingles in common: of the shorter line one of the first
-    1 - 2 * LEAST / (1 + LEAST), of the longer one of the first 1 - LEAST. What many lines share is not
-    among these, unless it makes up nearly all of a line.
+    ``rare`` has the shared ones among the rarest shingles of a line, as (left, shingle); ``left`` counts the line's
+    shingles from there on. ``weight`` is high for lines made of shingles that many lines have.
     """
-    parts = saved(sets.select("id", F.size("set").alias("size"), F.explode("set").alias("shingle")))
+    parts = sets.select("id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     counts = parts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle")))
-    lines = parts.join(counts, "shingle", "left").groupBy("id", "size").agg(ranked.alias("ranked"))
-    first = lambda share: F.col("size") - F.ceil(F.round(share * F.col("size"), 6)) + 1
-    rare = lines.select("id", "size", F.posexplode(F.slice("ranked", F.lit(1), first(LEAST).cast("int"))).alias("rank", "part")).where("part.n > 1")
-    found = rare.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
-    index = F.col("rank") < first(2 * LEAST / (1 + LEAST))
-    found = saved(found.select("id", "size", F.col("part.shingle").alias("shingle"), F.coalesce("component", "id").alias("component"), index.alias("index")))
-    longer = found.select("shingle", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
-    groups = found.where("index").select("shingle", "component").distinct().join(longer.select("shingle", "other_component").distinct(), "shingle")
-    pairs = found.where("index").join(groups.where("component <> other_component"), ["shingle", "component"]).join(longer, ["shingle", "other_component"])
-    pairs = pairs.where((F.col("size") <= F.col("other_size")) & (F.col("size") >= LEAST * F.col("other_size")))
+    ranked = F.sort_array(F.collect_list(F.struct("n", "shingle")))
+    lines = parts.join(counts, "shingle").groupBy("id", "size").agg(ranked.alias("ranked"), F.sum(F.log("n")).alias("weight"))
+    # Shingles of one line only are the rarest, so the shared ones are the last of all.
+    left = F.transform("ranked", lambda part, i: F.struct((F.size("ranked") - i).alias("left"), part["shingle"].alias("shingle")))
+    rare = F.filter(left, lambda part: part["left"] >= F.round(LEAST * F.col("size"), 6))
+    return lines.select("id", "size", (F.col("weight") / F.col("size")).alias("weight"), rare.alias("rare"))
+
+
+def links_between(sets: DataFrame, bands: DataFrame, links: DataFrame) -> DataFrame:
+    """Links that connect all like lines among ``sets`` (id, set), and all that ``links`` connect.
+
+    Edited copies of a text are often unlike each other but like the text itself. So each line is first compared
+    with the most usual line of each of its ``bands`` (id, key) and rare shingles, which connects most of a large group.
+
+    Two like lines that aren't connected then have one of their rarest shingles in common. At the first such
+    shingle, both lines have enough shingles left for all that they must share; other pairs aren't compared.
+    """
+    lines = saved(ranked_shingles(sets))
+    rare = lines.select("id", "size", F.inline("rare"))
+    keyed = bands.union(rare.select("id", "shingle")).join(lines.select("id", "size", "weight"), "id")
+    usual = keyed.groupBy("key").agg(F.max(F.struct("weight", "id", "size")).alias("usual"), F.count("*").alias("n")).where("n > 1")
+    near = keyed.join(small(saved(usual.select("key", F.col("usual.id").alias("other"), F.col("usual.size").alias("other_size")))), "key")
+    near = near.where("id <> other").where(F.least("size", "other_size") >= LEAST * F.greatest("size", "other_size"))
+    central = alike(saved(near.select("id", "other").distinct()), sets).where("alike").select("id", "other")
+    groups = connected_components(links.union(central))
+
+    found = rare.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    found = saved(found.select("id", "size", "left", "shingle", "component"))
+    shared = LEAST / (1 + LEAST)
+    shorter = found.where(F.col("left") >= F.round(2 * shared * F.col("size"), 6))
+    heads = shorter.groupBy("shingle", "component", "size").agg(F.max("left").alias("left"))
+    longer = found.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("size", "left", "component")), F.col("id").alias("other"))
+    fits = (F.col("size") <= F.col("other_size")) & (F.col("size") >= LEAST * F.col("other_size"))
+    enough = F.least("left", "other_left") >= F.round(shared * (F.col("size") + F.col("other_size")), 6)
+    pairs = heads.join(longer, "shingle").where((F.col("component") != F.col("other_component")) & fits & enough)
+    pairs = pairs.drop("left").join(shorter, ["shingle", "component", "size"]).where(enough)
     pairs = saved(pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct())
-    return alike(pairs, sets).where("alike").select("id", "other")
+    return groups.toDF("id", "other").union(alike(pairs, sets).where("alike").select("id", "other"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

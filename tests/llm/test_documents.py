@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 from math import log
 
 import pytest
@@ -271,3 +272,24 @@ def test_private_values_beside_other_numbers_are_found(spark):
 def test_permutation_meets_every_value_once(spark):
     moved = spark.range(91).select(pseudonyms.permuted(F.col("id"), F.lit(7), F.lit(13), F.lit("k")).alias("x"))
     assert sorted(r.x for r in moved.collect()) == list(range(91))
+
+
+def test_a_group_of_edited_copies_takes_few_comparisons_and_loses_no_link(spark, monkeypatch):
+    draw = random.Random(8)
+    # Made up for the test: a text of invented words, and copies of it with one to three words changed.
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    text, lines = [word() for _ in range(60)], []
+    for n in range(240):
+        copy = list(text)
+        for place in draw.sample(range(60), 1 + n % 3):
+            copy[place] = draw.choice(["other", "words", word()])
+        lines.append(" ".join(copy))
+    documents = table(spark, lines).select(F.struct("doc_id").alias("key"), "text")
+    rows = fuzzy_lines.lines_of(documents).select("id", fuzzy_lines.shingles("line").alias("set")).collect()
+    sets, compared, alike = {r.id: set(r.set) for r in rows}, [], fuzzy_lines.alike
+    monkeypatch.setattr(fuzzy_lines, "alike", lambda pairs, sets: compared.append(pairs.count()) or alike(pairs, sets))
+    removed = fuzzy_lines.repeated_lines(documents).count()
+    near = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= fuzzy_lines.LEAST * len(sets[a] | sets[b])]
+    found = len(set(groups(near, sets).values()))
+    assert 1 < found < len(sets) and removed == len(lines) - found
+    assert sum(compared) < len(sets) * (len(sets) - 1) / 2 / 5
